@@ -33,8 +33,8 @@ def trailing_counts(buckets: DataFrame, window_seconds: int, step_seconds: int)
         raise ValueError("the window must be a whole number of steps")
     span = window_seconds // step_seconds
     spread = buckets.select(
-        (F.col("bucket") + F.explode(F.sequence(F.lit(1), F.lit(span)))).alias("tick_index"),
-        F.col("events"))
+        "bucket", "events", F.explode(F.sequence(F.lit(1), F.lit(span))).alias("_k")
+    ).select((F.col("bucket") + F.col("_k")).alias("tick_index"), "events")
     return spread.groupBy("tick_index").agg(F.sum("events").cast("long").alias("events"))
 
 

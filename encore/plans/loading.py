@@ -171,32 +171,48 @@ def load_state(log: DataFrame) -> DataFrame:
     )
 
 
+STATE_SCHEMA = T.StructType([
+    T.StructField("last_load_timestamp", T.TimestampType()),
+    T.StructField("rows_loaded", T.LongType()),
+    T.StructField("pipeline_name", T.StringType()),
+])
+
+
 def read_state(spark: SparkSession, store: OrderStore) -> DataFrame | None:
-    """The stored load state table, or None before the first run."""
+    """The stored load state (one row per pipeline), or None before the first run."""
     if not storage.has_data(spark, store.load_state):
         return None
-    return spark.read.parquet(store.load_state).select(
+    return spark.read.schema(STATE_SCHEMA).parquet(store.load_state).select(
         "pipeline_name", "last_load_timestamp", "rows_loaded")
 
 
-def current_mark(spark: SparkSession, store: OrderStore,
-                 pipeline: str = PIPELINE) -> tuple[bool, int | None]:
-    """(any run logged, mark in microseconds) for a pipeline; no mark before rows were read."""
-    log = read_log(spark, store)
-    if log is None:
-        return False, None
-    row = log.where(F.col("pipeline_name") == pipeline).agg(
-        F.count(F.lit(1)).alias("runs"),
-        F.unix_micros(F.max("high_water_mark")).alias("mark")).first()
-    return bool(row["runs"]), row["mark"]
+@dataclass(frozen=True)
+class PipelineLog:
+    """What the log says about one pipeline: its runs, mark and rows read so far."""
+
+    runs: dict
+    mark: int | None
+    rows_loaded: int
 
 
-def _logged(spark: SparkSession, store: OrderStore, pipeline: str, batch_id: int):
+def pipeline_log(spark: SparkSession, store: OrderStore, pipeline: str = PIPELINE) -> PipelineLog:
+    """Read one pipeline's log records (one small row per run) in a single job."""
     log = read_log(spark, store)
     if log is None:
-        return None
-    return (log.where((F.col("pipeline_name") == pipeline) & (F.col("batch_id") == batch_id))
-            .withColumn("mark", F.unix_micros("high_water_mark")).first())
+        return PipelineLog({}, None, 0)
+    rows = log.where(F.col("pipeline_name") == pipeline).select(
+        "batch_id", "rows_read", "rows_rejected", "rows_inserted", "rows_updated",
+        F.unix_micros("high_water_mark").alias("mark")).collect()
+    runs = {int(r["batch_id"]): r for r in rows}
+    marks = [r["mark"] for r in rows if r["mark"] is not None]
+    return PipelineLog(runs, max(marks) if marks else None, sum(int(r["rows_read"]) for r in rows))
+
+
+def current_mark(spark: SparkSession, store: OrderStore,
+                 pipeline: str = PIPELINE) -> tuple[bool, int | None]:
+    """(any run logged, mark in microseconds) for a pipeline; no mark before rows were read."""
+    state = pipeline_log(spark, store, pipeline)
+    return bool(state.runs), state.mark
 
 
 def _partition_filter(parts: list[tuple]) -> F.Column:
@@ -221,14 +237,15 @@ def run_order_load(spark: SparkSession, store: OrderStore, source: DataFrame, ba
     with each step name before the step runs (progress reporting).
     """
     step = on_step or (lambda name: None)
-    done = _logged(spark, store, pipeline, batch_id)
+    history = pipeline_log(spark, store, pipeline)
+    done = history.runs.get(batch_id)
     if done is not None:
         return LoadResult(batch_id, done["rows_read"], done["rows_rejected"],
                           done["rows_inserted"], done["rows_updated"], done["mark"])
 
-    has_runs, mark = current_mark(spark, store, pipeline)
+    mark = history.mark
     batch = source
-    if use_mark and has_runs and mark is not None:
+    if use_mark and history.runs and mark is not None:
         batch = batch.where(F.col(TS) > micros_lit(mark))
     staging = store.staging(pipeline, batch_id)
     raw_path = f"{staging}/raw"
@@ -246,27 +263,39 @@ def run_order_load(spark: SparkSession, store: OrderStore, source: DataFrame, ba
     rows_read = int(stats["rows"])
     if rows_read == 0:
         result = LoadResult(batch_id, 0, 0, 0, 0, mark)
-        _commit_log(spark, store, pipeline, run_at, result, step)
+        _commit_log(spark, store, pipeline, run_at, result, history, step)
         storage.remove(spark, staging)
         return result
 
     new_mark = stats["mark"] if stats["mark"] is not None else mark
     if mark is not None and new_mark is not None:
         new_mark = max(new_mark, mark)
-    if rule == "export":
-        winners = clean_export(raw)
-        if store.versioned:
-            winners = winners.withColumn(VERSION_COLUMNS[0], F.lit(None).cast("timestamp")) \
-                .withColumn(VERSION_COLUMNS[1], F.lit(None).cast("long"))
-    else:
-        winners = clean_feed(raw, keep_version=store.versioned)
-
     merged_path = f"{staging}/merged"
+    counts = None
     if not storage.committed(spark, merged_path):
+        winners_path = f"{staging}/winners"
+        if not storage.committed(spark, winners_path):
+            step("clean")
+            if rule == "export":
+                winners = clean_export(raw)
+                if store.versioned:
+                    winners = winners.withColumn(VERSION_COLUMNS[0], F.lit(None).cast("timestamp")) \
+                        .withColumn(VERSION_COLUMNS[1], F.lit(None).cast("long"))
+            else:
+                winners = clean_feed(raw, keep_version=store.versioned)
+            winners.write.mode("overwrite").parquet(winners_path)
+        winners = spark.read.schema(store.schema).parquet(winners_path)
         step("merge")
-        merged = _merge_touched(spark, store, winners, small=rows_read <= BROADCAST_BATCH_ROWS)
-        merged.write.mode("overwrite").parquet(merged_path)
+        merged, parts, counts = _merge_touched(spark, store, winners,
+                                               small=rows_read <= BROADCAST_BATCH_ROWS)
+        _spread_over_files(merged, len(parts)).write.mode("overwrite").parquet(merged_path)
     merged = spark.read.parquet(merged_path)
+    if counts is None:
+        row = merged.agg(
+            F.count(F.when(F.col("change_type") == "insert", F.lit(1))).alias("ins"),
+            F.count(F.when(F.col("change_type").isin("update", "same"), F.lit(1))).alias("upd"),
+        ).first()
+        counts = (int(row["ins"]), int(row["upd"]))
 
     step("overwrite")
     (merged.select(*store.columns)
@@ -275,41 +304,53 @@ def run_order_load(spark: SparkSession, store: OrderStore, source: DataFrame, ba
 
     step("changes")
     changes = change_rows(merged, batch_id, micros_lit(to_micros(run_at))).drop("batch_id")
-    changes.write.mode("overwrite").parquet(f"{store.order_changes}/batch_id={batch_id}")
+    changes.coalesce(1).write.mode("overwrite").parquet(f"{store.order_changes}/batch_id={batch_id}")
 
-    counts = merged.agg(
-        F.count(F.when(F.col("change_type") == "insert", F.lit(1))).alias("ins"),
-        F.count(F.when(F.col("change_type").isin("update", "same"), F.lit(1))).alias("upd"),
-    ).first()
-    result = LoadResult(batch_id, rows_read, int(stats["rejected"]), int(counts["ins"]),
-                        int(counts["upd"]), new_mark)
-    _commit_log(spark, store, pipeline, run_at, result, step)
+    result = LoadResult(batch_id, rows_read, int(stats["rejected"]), counts[0], counts[1], new_mark)
+    _commit_log(spark, store, pipeline, run_at, result, history, step)
     storage.remove(spark, staging)
     return result
 
 
-def _merge_touched(spark: SparkSession, store: OrderStore, winners: DataFrame,
-                   small: bool) -> DataFrame:
-    """Merged rows of every partition the batch touches, flagged for rewrite."""
+def _spread_over_files(merged: DataFrame, touched: int) -> DataFrame:
+    """Shuffle merged rows by partition, each partition split over a few hash salts.
+
+    Every touched month is then written by several tasks in parallel, and
+    adaptive execution coalesces the small ones, so small months end as one
+    file instead of one file per upstream task.
+    """
+    parts = max(1, int(merged.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+    salts = max(1, parts // max(1, touched))
+    salt = F.pmod(F.xxhash64("order_id"), F.lit(salts))
+    return merged.repartition(*[F.col(c) for c in PARTITIONS], salt)
+
+
+def _merge_touched(spark: SparkSession, store: OrderStore, winners: DataFrame, small: bool):
+    """Merged rows of every partition the batch touches, the partitions, and (inserts, updates)."""
     if not storage.has_data(spark, store.clean_orders):
-        return (winners.select(*store.columns)
-                .withColumn("previous_status", F.lit(None).cast("string"))
-                .withColumn("change_type", F.lit("insert")))
+        merged = (winners.select(*store.columns)
+                  .withColumn("previous_status", F.lit(None).cast("string"))
+                  .withColumn("change_type", F.lit("insert")))
+        return merged, [None], None
     target = read_clean_orders(spark, store)
     keys = winners.select("order_id")
     keys = F.broadcast(keys) if small else keys
     matched = target.select("order_id", *PARTITIONS).join(keys, "order_id")
     new_winners = winners.join(matched.select("order_id"), "order_id", "left_anti")
-    parts = [(r["order_year"], r["order_month"]) for r in
-             matched.select(*PARTITIONS).unionByName(new_winners.select(*PARTITIONS))
-             .distinct().collect()]
-    touched = target.where(_partition_filter(parts))
-    return merge_orders(touched, winners, broadcast_source=small, versioned=store.versioned,
-                        new_winners=new_winners if small else None)
+    touched = (matched.select(*PARTITIONS, F.lit(0).alias("_new"))
+               .unionByName(new_winners.select(*PARTITIONS, F.lit(1).alias("_new")))
+               .groupBy(*PARTITIONS).agg(F.count(F.when(F.col("_new") == 0, 1)).alias("upd"),
+                                          F.count(F.when(F.col("_new") == 1, 1)).alias("ins"))
+               .collect())
+    parts = [(r["order_year"], r["order_month"]) for r in touched]
+    counts = (sum(int(r["ins"]) for r in touched), sum(int(r["upd"]) for r in touched))
+    merged = merge_orders(target.where(_partition_filter(parts)), winners, broadcast_source=small,
+                          versioned=store.versioned, new_winners=new_winners if small else None)
+    return merged, parts, counts
 
 
 def _commit_log(spark: SparkSession, store: OrderStore, pipeline: str, run_at: dt.datetime,
-                result: LoadResult, step: Callable[[str], None]) -> None:
+                result: LoadResult, history: PipelineLog, step: Callable[[str], None]) -> None:
     step("log")
     record = spark.range(1).select(
         F.lit(pipeline).alias("pipeline_name"),
@@ -323,8 +364,10 @@ def _commit_log(spark: SparkSession, store: OrderStore, pipeline: str, run_at: d
     record.coalesce(1).write.mode("overwrite").parquet(
         f"{store.load_log}/batch_id={result.batch_id}")
     step("state")
-    log = read_log(spark, store)
-    load_state(log).coalesce(1).write.mode("overwrite").parquet(store.load_state)
+    state = spark.range(1).select(
+        micros_lit(result.high_water_mark).alias("last_load_timestamp"),
+        F.lit(history.rows_loaded + result.rows_read).cast("long").alias("rows_loaded"))
+    state.coalesce(1).write.mode("overwrite").parquet(f"{store.load_state}/pipeline_name={pipeline}")
 
 
 # ------------------------------------------------------------ scheduled runs

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +37,7 @@ def build_session(master: str | None = None, app_name: str = "encore",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     apply_settings(spark)
+    ship_package(spark)
     return spark
 
 
@@ -77,3 +79,30 @@ def new_workspace(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    Vectorized UDFs and stateful processors defined here are pickled by
+    reference, so workers must import the package. A zip of it is added to
+    the session's Python files, which Spark copies to every executor.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    folder = tempfile.mkdtemp(prefix="encore-pyfiles-")
+    archive = os.path.join(folder, "encore.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
