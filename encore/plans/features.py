@@ -301,13 +301,18 @@ def first_order_features_as_coded(customers: DataFrame, orders: DataFrame, items
         F.max("_type").alias("first_order_payment_type"),
         F.max("_inst").alias("first_order_payment_installments"),
     )
-    # Distinct line numbers over all orders merged into a group.
-    group_orders = qualifying.select(*group, "order_id").distinct()
+    # Distinct line numbers over all orders merged into a group. The group is
+    # fixed by account, purchase and delivery time; delivery may be NULL, so
+    # the count joins back null-safely.
+    gkey = ["customer_id", TS, DELIVERED_AT]
+    group_orders = qualifying.select(*gkey, "order_id").distinct()
     line_ids = item_rows.select("order_id", "order_item_id").distinct()
-    counts = group_orders.join(line_ids, "order_id").groupBy(*group).agg(
+    counts = group_orders.join(line_ids, "order_id").groupBy(*gkey).agg(
         F.count_distinct("order_item_id").alias("_items"))
+    counts = counts.select(*[F.col(c).alias(f"_k_{i}") for i, c in enumerate(gkey)], "_items")
+    cond = [sums[c].eqNullSafe(counts[f"_k_{i}"]) for i, c in enumerate(gkey)]
     pairs = repeat_pairs(customers, orders, anchors_require_order_id=True)
-    out = (sums.join(counts, group, "left")
+    out = (sums.join(counts, cond, "left")
            .join(pairs, "customer_unique_id", "left"))
     return out.select(
         "customer_unique_id",
