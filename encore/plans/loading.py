@@ -240,6 +240,9 @@ def run_order_load(spark: SparkSession, store: OrderStore, source: DataFrame, ba
     history = pipeline_log(spark, store, pipeline)
     done = history.runs.get(batch_id)
     if done is not None:
+        # Committed already; the state may lag the log if a stop came between them.
+        _write_state(spark, store, pipeline, history.mark, history.rows_loaded)
+        storage.remove(spark, store.staging(pipeline, batch_id))
         return LoadResult(batch_id, done["rows_read"], done["rows_rejected"],
                           done["rows_inserted"], done["rows_updated"], done["mark"])
 
@@ -364,9 +367,15 @@ def _commit_log(spark: SparkSession, store: OrderStore, pipeline: str, run_at: d
     record.coalesce(1).write.mode("overwrite").parquet(
         f"{store.load_log}/batch_id={result.batch_id}")
     step("state")
+    _write_state(spark, store, pipeline, result.high_water_mark,
+                 history.rows_loaded + result.rows_read)
+
+
+def _write_state(spark: SparkSession, store: OrderStore, pipeline: str, mark: int | None,
+                 rows_loaded: int) -> None:
     state = spark.range(1).select(
-        micros_lit(result.high_water_mark).alias("last_load_timestamp"),
-        F.lit(history.rows_loaded + result.rows_read).cast("long").alias("rows_loaded"))
+        micros_lit(mark).alias("last_load_timestamp"),
+        F.lit(rows_loaded).cast("long").alias("rows_loaded"))
     state.coalesce(1).write.mode("overwrite").parquet(f"{store.load_state}/pipeline_name={pipeline}")
 
 
