@@ -5,7 +5,7 @@ watermark advances only with new rows. A heartbeat stream carries clock
 rows (only ``updated_at`` and ``landed_at`` set) that are unioned with the
 feed before the watermark, so windows also close when the feed goes quiet,
 and when a closed historical feed has been read to its end. Clock rows have
-no ``update_id`` and are dropped right after the watermark.
+no ``update_id``; the monitors count them as no change.
 """
 
 from __future__ import annotations
@@ -13,15 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.plans import storage
 from encore.sources.tables import SCHEMAS
 
 FEED_SCHEMA = SCHEMAS["order_updates"]
 
 
 def stream_path(path: str) -> str:
-    """A glob that matches exactly ``path``, whether it is one file or a folder.
+    """A glob that matches exactly ``path``.
 
-    The streaming file source lists folders, and a glob lets it take a table
+    The streaming file source lists folders; a glob lets it take a table
     stored as a single Parquet file as well.
     """
     path = path.rstrip("/")
@@ -29,11 +30,16 @@ def stream_path(path: str) -> str:
 
 
 def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read the change feed stored at ``path`` (file or folder) as a stream with its schema."""
-    reader = spark.readStream.schema(FEED_SCHEMA)
+    """Read the change feed stored at ``path`` (file or folder) as a stream with its schema.
+
+    Files in sub-folders (for example one folder per landing day) are read
+    too; folder names are not taken as partition columns.
+    """
+    reader = spark.readStream.schema(FEED_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(stream_path(path))
+    is_file = storage.is_file(spark, path)
+    return reader.parquet(stream_path(path) if is_file else path)
 
 
 def clock_rows(spark: SparkSession, times: list) -> DataFrame:
@@ -58,8 +64,3 @@ def wall_clock_heartbeat(spark: SparkSession, rows_per_second: int = 1) -> DataF
 def with_heartbeat(feed: DataFrame, heartbeat: DataFrame | None) -> DataFrame:
     """The feed and the heartbeat as one stream (the heartbeat may be absent)."""
     return feed if heartbeat is None else feed.unionByName(heartbeat)
-
-
-def real_rows(df: DataFrame) -> DataFrame:
-    """Feed rows without the heartbeat's clock rows."""
-    return df.where(F.col("update_id").isNotNull())

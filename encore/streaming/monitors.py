@@ -39,7 +39,6 @@ from pyspark.sql.streaming.stateful_processor import (
 
 from encore.functions.columns import CANCELED, DELIVERED
 from encore.session import ship_package
-from encore.streaming.feed import real_rows
 
 LATENESS = "7 days"
 STEP = "5 minutes"
@@ -160,10 +159,12 @@ def cancellation_alert_stream(feed: DataFrame, lateness: str = LATENESS, step: s
 
 def daily_activity_stream(feed: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Stream of per-day change activity, each day emitted once it is closed."""
-    watched = real_rows(feed.withWatermark("updated_at", lateness))
+    # Clock rows stay in: a filter on them would be pushed below the watermark
+    # into the scan and the clock would never move. They count no change.
+    watched = feed.withWatermark("updated_at", lateness)
     changes = watched.dropDuplicatesWithinWatermark(["update_id"])
     per_order = changes.groupBy(F.window("updated_at", "1 day").alias("day"), "order_id").agg(
-        F.count(F.lit(1)).alias("_changes"),
+        F.count("update_id").alias("_changes"),
         F.max((F.col("order_status") == F.lit(CREATED)).cast("int")).alias("_new"),
         F.max((F.col("order_status") == F.lit(DELIVERED)).cast("int")).alias("_delivered"),
         F.max((F.col("order_status") == F.lit(CANCELED)).cast("int")).alias("_canceled"),
@@ -176,5 +177,6 @@ def daily_activity_stream(feed: DataFrame, lateness: str = LATENESS) -> DataFram
         F.count(F.when(known & (F.col("_delivered") == 1), F.lit(1))).alias("delivered"),
         F.count(F.when(known & (F.col("_canceled") == 1), F.lit(1))).alias("canceled"),
     )
-    return per_day.select(F.to_date(F.col("span.start")).alias("day"), "changes", "orders",
-                          "new_orders", "delivered", "canceled")
+    return per_day.where(F.col("changes") > 0).select(
+        F.to_date(F.col("span.start")).alias("day"), "changes", "orders", "new_orders", "delivered",
+        "canceled")
