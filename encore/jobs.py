@@ -11,6 +11,7 @@ plan functions in ``encore.plans`` directly for other settings.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,8 @@ DEFAULT_MARK = dt.datetime(2022, 12, 1, tzinfo=UTC)
 DEFAULT_AS_OF = dt.datetime(2023, 2, 1, tzinfo=UTC)
 DEFAULT_CONSUMED_THROUGH = dt.datetime(2023, 2, 15, tzinfo=UTC)
 
+log = logging.getLogger("encore")
+
 
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     apply_settings(spark)
@@ -59,6 +62,7 @@ def first_order_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documented feature table (replacing it) and return it."""
     ws = Warehouse(new_workspace(spark, "features"))
     table = write_table(_features(spark, data_dir), ws.features)
+    log.info("feature table %s: %d rows", ws.features, table.count())
     return table.select(*fe.FEATURE_COLUMNS)
 
 
@@ -129,9 +133,15 @@ def _trained(spark: SparkSession, data_dir: str):
 
 
 def repeat_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the model; return its predictions for the held-out persons."""
-    _, feats, trained = _trained(spark, data_dir)
-    return md.holdout_predictions(trained, feats)
+    """Train and save the model and its report; return predictions for the held-out persons."""
+    ws, feats, trained = _trained(spark, data_dir)
+    predictions = md.holdout_predictions(trained, feats)
+    report = md.training_report(spark, trained, predictions)
+    report.write.mode("overwrite").parquet(f"{ws.model}_report")
+    row = report.first()
+    log.info("model %s: holdout accuracy %.4f, top inputs %s", ws.model, row["accuracy"],
+             row["top_features"])
+    return predictions
 
 
 def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,9 +260,10 @@ def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_row_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write failing rows with their reason to a quarantine table and return it."""
+    """Quarantine failing rows with their reason; clean the rows that pass. Return the quarantine."""
     (o,) = _tables(spark, data_dir, "order_headers")
     ws = new_workspace(spark, "validation")
+    od.clean_orders(od.valid_orders(o)).write.mode("overwrite").parquet(f"{ws}/validated_orders")
     return write_table(od.order_row_validation(o), f"{ws}/order_quarantine")
 
 

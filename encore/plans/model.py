@@ -157,6 +157,13 @@ def top_features(importance: DataFrame, k: int = 3) -> DataFrame:
         F.col("rank").cast("int").alias("rank"), "feature", "importance")
 
 
+def training_report(spark: SparkSession, trained: TrainedModel, predictions: DataFrame) -> DataFrame:
+    """One row: held-out rows, accuracy, majority share and the three most important inputs."""
+    top = [r["feature"] for r in top_features(feature_importance(spark, trained)).collect()]
+    return holdout_accuracy(predictions).withColumn(
+        "top_features", F.array(*[F.lit(f) for f in top]))
+
+
 def save_model(trained: TrainedModel, path: str) -> str:
     """Store the fitted pipeline; its assembler keeps the ordered input list."""
     trained.model.write().overwrite().save(path)
