@@ -27,11 +27,6 @@ EVERY_FIVE_MINUTES = "5 minutes"
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """The custom stateful processor needs the RocksDB state store."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-
-
 def _epoch_sink(path: str, transform=None):
     def write(batch: DataFrame, epoch_id: int) -> None:
         out = transform(batch) if transform else batch
@@ -68,6 +63,29 @@ def streaming_order_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ cancellations
 
+def monitor_session(spark: SparkSession) -> SparkSession:
+    """A session of its own for a monitor: same cluster, separate SQL settings.
+
+    The custom stateful processor needs the RocksDB state store. The sliding
+    window copies each bucket into window/step windows; the code generated
+    for that many branches fails to compile and falls back on every
+    micro-batch, so whole-stage code generation is off here. The caller's
+    session keeps its settings.
+    """
+    session = spark.newSession()
+    apply_settings(session)
+    session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    session.conf.set("spark.sql.codegen.wholeStage", "false")
+    return session
+
+
+def _feed_and_heartbeat(session: SparkSession, feed_path: str, heartbeat_dir: str | None,
+                        max_files_per_trigger: int | None):
+    feed = fd.feed_stream(session, feed_path, max_files_per_trigger)
+    heartbeat = fd.feed_stream(session, heartbeat_dir) if heartbeat_dir else None
+    return feed, heartbeat
+
+
 def alert_rows(batch: DataFrame) -> DataFrame:
     return batch.select("tick", "cancellations", "fired")
 
@@ -79,11 +97,17 @@ def alert_log_rows(batch: DataFrame) -> DataFrame:
         "cancellations", "fired")
 
 
-def start_cancellation_alerts(spark: SparkSession, feed: DataFrame, out_dir: str, checkpoint: str,
-                              heartbeat: DataFrame | None = None, available_now: bool = False,
-                              lateness: str = mn.LATENESS) -> StreamingQuery:
-    """Start the streaming alert: tick rows to ``out_dir/alerts``, fired ticks to ``out_dir/alert_log``."""
-    use_rocksdb_state(spark)
+def start_cancellation_alerts(spark: SparkSession, feed_path: str, out_dir: str, checkpoint: str,
+                              heartbeat_dir: str | None = None, available_now: bool = False,
+                              lateness: str = mn.LATENESS,
+                              max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the streaming alert over the feed at ``feed_path``.
+
+    Tick rows go to ``out_dir/alerts``, fired ticks to ``out_dir/alert_log``.
+    Clock rows in ``heartbeat_dir``, if given, advance the event-time clock.
+    """
+    session = monitor_session(spark)
+    feed, heartbeat = _feed_and_heartbeat(session, feed_path, heartbeat_dir, max_files_per_trigger)
     stream = mn.cancellation_alert_stream(fd.with_heartbeat(feed, heartbeat), lateness=lateness)
     alerts = _epoch_sink(f"{out_dir}/alerts", alert_rows)
     log = _epoch_sink(f"{out_dir}/alert_log", alert_log_rows)
@@ -118,10 +142,13 @@ def read_alert_log(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ daily activity
 
-def start_daily_activity(spark: SparkSession, feed: DataFrame, out_dir: str, checkpoint: str,
-                         heartbeat: DataFrame | None = None, available_now: bool = False,
-                         lateness: str = mn.LATENESS) -> StreamingQuery:
+def start_daily_activity(spark: SparkSession, feed_path: str, out_dir: str, checkpoint: str,
+                         heartbeat_dir: str | None = None, available_now: bool = False,
+                         lateness: str = mn.LATENESS,
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the streaming daily change activity, one row per closed day."""
+    session = monitor_session(spark)
+    feed, heartbeat = _feed_and_heartbeat(session, feed_path, heartbeat_dir, max_files_per_trigger)
     stream = mn.daily_activity_stream(fd.with_heartbeat(feed, heartbeat), lateness=lateness)
     return start_sink(stream, _epoch_sink(f"{out_dir}/activity"), checkpoint, available_now)
 
@@ -132,12 +159,12 @@ def read_activity(spark: SparkSession, out_dir: str) -> DataFrame:
                        "delivered bigint, canceled bigint")
 
 
-def run_available(start, spark: SparkSession, feed: DataFrame, out_dir: str, checkpoint: str,
+def run_available(start, spark: SparkSession, feed_path: str, out_dir: str, checkpoint: str,
                   heartbeat_dir: str | None = None) -> None:
     """Run a monitor started by ``start`` over everything available now, then stop.
 
     With ``heartbeat_dir``, clock rows found there are read with the feed;
     windows close once the clock passes them by the allowed lateness.
     """
-    heartbeat = fd.feed_stream(spark, heartbeat_dir) if heartbeat_dir else None
-    _finish(start(spark, feed, out_dir, checkpoint, heartbeat=heartbeat, available_now=True))
+    _finish(start(spark, feed_path, out_dir, checkpoint, heartbeat_dir=heartbeat_dir,
+                  available_now=True))

@@ -57,7 +57,7 @@ def test_streaming_load_matches_batch_merge_after_restart(spark, sf0001, workdir
 def _backfill(spark, data_dir, workdir, start):
     heartbeat = f"{workdir}/heartbeat"
     os.makedirs(heartbeat)
-    feed = fd.feed_stream(spark, f"{data_dir}/order_updates.parquet")
+    feed = f"{data_dir}/order_updates.parquet"
     sj.run_available(start, spark, feed, workdir, f"{workdir}/checkpoint", heartbeat)
     last = read_table(spark, data_dir, "order_updates").agg(F.max("updated_at")).first()[0]
     # A made-up clock row well after the feed's end closes the remaining windows.
