@@ -330,3 +330,13 @@ def first_order_features_as_coded(customers: DataFrame, orders: DataFrame, items
         "first_order_payment_installments",
         F.when(F.col("pairs") > 1, F.lit(1)).otherwise(F.lit(0)).alias("is_repeat"),
     )
+
+
+def create_first_order_features(customers: DataFrame, orders: DataFrame, items: DataFrame,
+                                payments: DataFrame, semantics: str = "documented") -> DataFrame:
+    """The feature table in one of its two readings: ``documented`` (per person) or ``as_coded``."""
+    if semantics == "documented":
+        return first_order_features(customers, orders, items, payments)
+    if semantics == "as_coded":
+        return first_order_features_as_coded(customers, orders, items, payments)
+    raise ValueError(f"unknown semantics {semantics!r}: use 'documented' or 'as_coded'")

@@ -225,7 +225,7 @@ def _partition_filter(parts: list[tuple]) -> F.Column:
 
 def run_order_load(spark: SparkSession, store: OrderStore, source: DataFrame, batch_id: int,
                    run_at: dt.datetime, *, rule: str = "feed", use_mark: bool = True,
-                   pipeline: str = PIPELINE,
+                   pipeline: str = PIPELINE, lookback: dt.timedelta | None = None,
                    on_step: Callable[[str], None] | None = None) -> LoadResult:
     """One run of the order load: select, stage, clean, merge, log.
 
@@ -233,8 +233,11 @@ def run_order_load(spark: SparkSession, store: OrderStore, source: DataFrame, ba
     (``rule="feed"``, with ``update_id`` and ``updated_at``). With
     ``use_mark`` only rows purchased strictly after the stored mark are read;
     the first run of a pipeline reads everything. The new mark is the latest
-    purchase time among the rows read, before cleaning. ``on_step`` is called
-    with each step name before the step runs (progress reporting).
+    purchase time among the rows read, before cleaning. ``lookback`` widens
+    the marked read to rows purchased up to that long before the mark, so
+    late rows and status changes of recent orders still arrive; merging them
+    again changes nothing. ``on_step`` is called with each step name before
+    the step runs (progress reporting).
     """
     step = on_step or (lambda name: None)
     history = pipeline_log(spark, store, pipeline)
@@ -249,7 +252,8 @@ def run_order_load(spark: SparkSession, store: OrderStore, source: DataFrame, ba
     mark = history.mark
     batch = source
     if use_mark and history.runs and mark is not None:
-        batch = batch.where(F.col(TS) > micros_lit(mark))
+        since = mark - (int(lookback.total_seconds() * 1_000_000) if lookback else 0)
+        batch = batch.where(F.col(TS) > micros_lit(since))
     staging = store.staging(pipeline, batch_id)
     raw_path = f"{staging}/raw"
     if not storage.committed(spark, raw_path):

@@ -107,3 +107,11 @@ def test_repeated_rows_count_once(spark, tables):
     c, o, i, p = tables
     doubled = fe.first_order_features(c, o.unionByName(o), i.unionByName(i), p.unionByName(p))
     assert rows(doubled) == rows(fe.first_order_features(c, o, i, p))
+
+
+def test_semantics_switch(tables):
+    assert rows(fe.create_first_order_features(*tables)) == rows(fe.first_order_features(*tables))
+    assert rows(fe.create_first_order_features(*tables, semantics="as_coded")) == \
+        rows(fe.first_order_features_as_coded(*tables))
+    with pytest.raises(ValueError):
+        fe.create_first_order_features(*tables, semantics="other")

@@ -212,3 +212,18 @@ def test_daily_replay_matches_brute_force(spark, workdir):
     history = ld.read_log(spark, store).orderBy("batch_id").collect()
     assert [r["rows_read"] for r in history] == log
     assert [r["run_at"].day for r in history[1:]] == [4, 5, 7]
+
+
+def test_lookback_rereads_recent_changes(spark, workdir):
+    store = ld.OrderStore(workdir)
+    ld.run_order_load(spark, store, b.orders(spark, EXPORT), 0, RUN_AT, rule="export")
+    # A made-up status change of an order purchased before the mark.
+    late = b.updates(spark, [(5, "o3", "c3", "canceled", "2018-03-05", "2018-03-20", "2018-03-20")])
+    plain = ld.run_order_load(spark, store, late, 1, RUN_AT, rule="feed")
+    assert plain.rows_read == 0
+    wide = ld.run_order_load(spark, store, late, 2, RUN_AT, rule="feed",
+                             lookback=dt.timedelta(days=1))
+    assert (wide.rows_read, wide.rows_updated) == (1, 1)
+    assert table(spark, store)["o3"]["order_status"] == "canceled"
+    mark, _ = state(spark, store)
+    assert (mark.month, mark.day) == (3, 5)
