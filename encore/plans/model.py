@@ -42,11 +42,6 @@ TRAINING_PARTITIONS = 8
 HOLDOUT_BOUND = "33333333"
 
 
-def filled_inputs(df: DataFrame) -> list:
-    """The six model inputs as doubles, NULL replaced by 0."""
-    return [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in MODEL_INPUTS]
-
-
 def feature_matrix(features: DataFrame) -> DataFrame:
     """One row per person: the six inputs as an array of doubles and the label."""
     return features.select(

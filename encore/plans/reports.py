@@ -32,10 +32,6 @@ PERCENTILE_ACCURACY = 10_000
 DISTINCT_RSD = 0.01
 
 
-def _money_total(col: str) -> Column:
-    return F.coalesce(F.sum(col), F.lit(0)).cast(MONEY)
-
-
 # ------------------------------------------------------------- sales
 
 def sales_summary(orders: DataFrame, customers: DataFrame, items: DataFrame,
