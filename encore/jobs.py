@@ -149,6 +149,12 @@ def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return md.holdout_accuracy(md.holdout_predictions(trained, feats))
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibration of the trained model on held-out persons, per tenth of probability."""
+    _, feats, trained = _trained(spark, data_dir)
+    return md.score_calibration(md.holdout_predictions(trained, feats))
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     _, _, trained = _trained(spark, data_dir)
     return md.feature_importance(spark, trained)

@@ -136,6 +136,24 @@ def holdout_accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
+def score_calibration(predictions: DataFrame, bins: int = 10) -> DataFrame:
+    """Per probability bin of held-out persons: mean predicted probability against the observed rate.
+
+    Bin ``b`` holds probabilities in ``[b / bins, (b + 1) / bins)``, the last
+    bin including 1. A well-calibrated model has ``mean_score`` close to
+    ``repeat_rate`` in every bin, which is what makes the segment thresholds
+    meaningful.
+    """
+    b = F.least(F.floor(F.col("probability") * F.lit(bins)), F.lit(bins - 1)).cast("int")
+    return (predictions.groupBy(b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("persons"),
+        F.avg("probability").alias("mean_score"),
+        F.avg(F.col("is_repeat").cast("double")).alias("repeat_rate"))
+        .select("bin", (F.col("bin") / F.lit(bins)).cast("double").alias("low"),
+                ((F.col("bin") + 1) / F.lit(bins)).cast("double").alias("high"),
+                "persons", "mean_score", "repeat_rate"))
+
+
 def feature_importance(spark: SparkSession, trained: TrainedModel) -> DataFrame:
     """Impurity-based importance of each model input (six rows, summing to 1)."""
     forest = trained.model.stages[-1]

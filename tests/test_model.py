@@ -97,3 +97,14 @@ def test_end_to_end_run(spark, sf0001):
     assert row["new_orders"] == 296
     assert row["scored_rows"] == row["feature_rows"] > 0
     assert 0.0 <= row["accuracy"] <= 1.0
+
+
+def test_score_calibration_brute_force(spark):
+    # Made-up held-out predictions.
+    rows = [("a", 1, 0.05), ("b", 0, 0.05), ("c", 1, 0.95), ("d", 1, 1.0), ("e", 0, 0.55),
+            ("f", 0, 0.1)]
+    preds = spark.createDataFrame(rows, "customer_unique_id string, is_repeat int, probability double")
+    got = {r["bin"]: (r["persons"], round(r["mean_score"], 9), round(r["repeat_rate"], 9), r["low"])
+           for r in md.score_calibration(preds).collect()}
+    assert got == {0: (2, 0.05, 0.5, 0.0), 1: (1, 0.1, 0.0, 0.1), 5: (1, 0.55, 0.0, 0.5),
+                   9: (2, 0.975, 1.0, 0.9)}
