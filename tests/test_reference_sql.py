@@ -19,12 +19,16 @@ STREAMING = {"streaming_cancellation_alerts", "daily_change_activity"}
 def connections():
     from tests.conftest import data_root
     root = data_root()
-    return {sf: (os.path.join(root, sf), duck(os.path.join(root, sf))) for sf in ("sf0.001", "sf0.01")}
+    folders = [sf for sf in ("sf0.001", "sf0.01", "odd") if os.path.isdir(os.path.join(root, sf))]
+    return {sf: (os.path.join(root, sf), duck(os.path.join(root, sf))) for sf in folders}
 
 
 @pytest.mark.parametrize("name", [n for n in NAMES if n not in STREAMING])
-@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01", "odd"])
 def test_matches_reference_sql(spark, connections, name, sf):
+    """``odd`` is the small copy with NULL keys, repeated rows and repeated keys."""
+    if sf not in connections:
+        pytest.skip(f"no {sf} folder")
     path, con = connections[sf]
     result = getattr(jobs, name)(spark, path)
     ok, message = diff(result, con, reference_sql.query_sql(name))
