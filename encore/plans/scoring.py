@@ -7,7 +7,7 @@ evaluate, because an MLlib model lives in the JVM. A forest is therefore
 also kept as a node table: one row per node with the input it tests, the
 threshold, the children and, at leaves, the share of class 1. A stored
 MLlib forest converts to that form; any other forest in that form, such as
-a hand-written reference model, can be scored the same way. Scoring walks
+a hand-written model, can be scored the same way. Scoring walks
 all trees for an Arrow batch at once with NumPy.
 
 The node table reaches the executors as a broadcast. Its size is bounded by

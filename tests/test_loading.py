@@ -89,28 +89,28 @@ def snapshot(spark, store):
 
 
 @pytest.fixture(scope="module")
-def reference(spark):
+def uninterrupted(spark):
     import tempfile
     store = ld.OrderStore(tempfile.mkdtemp(prefix="run-"))
     run_all(spark, store)
     return snapshot(spark, store)
 
 
-def test_feed_merge(spark, reference):
-    rows = {r[0]: r for r in reference[0]}
+def test_feed_merge(spark, uninterrupted):
+    rows = {r[0]: r for r in uninterrupted[0]}
     assert sorted(rows) == ["o1", "o2", "o3", "o4"]
     assert rows["o2"][2] == "delivered" and rows["o3"][2] == "canceled"
     assert rows["o4"][2] == "approved"
-    batch0 = {r[0]: (r[15], r[16]) for r in reference[3] if r[13] == 0}
+    batch0 = {r[0]: (r[15], r[16]) for r in uninterrupted[3] if r[13] == 0}
     assert batch0 == {"o1": ("insert", None), "o2": ("insert", None), "o3": ("insert", None)}
-    batch1 = {r[0]: (r[15], r[16]) for r in reference[3] if r[13] == 1}
+    batch1 = {r[0]: (r[15], r[16]) for r in uninterrupted[3] if r[13] == 1}
     assert batch1 == {"o2": ("update", "shipped"), "o3": ("update", "shipped"),
                       "o4": ("insert", None)}
 
 
 @pytest.mark.parametrize("stop_at", ["stage", "clean", "merge", "overwrite", "changes", "log", "state"])
 @pytest.mark.parametrize("batch", [0, 1])
-def test_rerun_after_stop(spark, workdir, reference, stop_at, batch):
+def test_rerun_after_stop(spark, workdir, uninterrupted, stop_at, batch):
     """A run stopped before any of its writes and then rerun ends as an uninterrupted one."""
     store = ld.OrderStore(workdir)
     calls = {"n": 0}
@@ -124,17 +124,17 @@ def test_rerun_after_stop(spark, workdir, reference, stop_at, batch):
     with pytest.raises(RuntimeError):
         run_all(spark, store, on_step=stop)
     run_all(spark, store)
-    assert snapshot(spark, store) == reference
+    assert snapshot(spark, store) == uninterrupted
 
 
-def test_same_source_twice_changes_nothing(spark, workdir, reference):
+def test_same_source_twice_changes_nothing(spark, workdir, uninterrupted):
     store = ld.OrderStore(workdir)
     run_all(spark, store)
     r = ld.run_order_load(spark, store, b.updates(spark, FEED), 2, RUN_AT, rule="feed",
                           use_mark=False)
     assert r.rows_inserted == 0
     rows, _, _, changes = snapshot(spark, store)
-    assert rows == reference[0]
+    assert rows == uninterrupted[0]
     assert [c for c in changes if c[13] == 2] == []
 
 
