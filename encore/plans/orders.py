@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.columns import clean_order_columns, utc_date
 from encore.operators.merge import clean_export, clean_feed, merge_orders, with_keys
+from encore.operators.skew import lookup_join
 from encore.sources.tables import CLEAN_ORDER_COLUMNS, ORDER_COLUMNS, SCHEMAS
 
 TS = "order_purchase_timestamp"
@@ -90,7 +91,11 @@ def duplicate_order_keys(orders: DataFrame) -> DataFrame:
 def unknown_account_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Order and account pairs whose account is missing from the customer table."""
     pairs = with_keys(orders).groupBy("order_id", "customer_id").agg(F.count(F.lit(1)).alias("rows"))
-    return pairs.join(customers.select("customer_id"), "customer_id", "left_anti") \
+    # Unknown accounts first, one row each, so a hot account never meets the
+    # customer table row by row; the pairs then attach through a salted lookup.
+    unknown = (pairs.select("customer_id").distinct()
+               .join(customers.select("customer_id"), "customer_id", "left_anti"))
+    return lookup_join(pairs, unknown, ["customer_id"], "inner", salt_by=["order_id"]) \
         .select("order_id", "customer_id", "rows")
 
 
