@@ -101,8 +101,9 @@ def unknown_account_orders(customers: DataFrame, orders: DataFrame) -> DataFrame
 
 def orphan_order_lines(orders: DataFrame, feed: DataFrame, items: DataFrame) -> DataFrame:
     """Lines whose order id is in neither the export nor the change feed."""
+    # Distinct first: replayed feed rows repeat an order id many times.
     known = orders.select("order_id").unionByName(feed.select("order_id")) \
-        .where(F.col("order_id").isNotNull())
+        .where(F.col("order_id").isNotNull()).distinct()
     lines = items.select("order_id", "order_item_id", "seller_id", "price") \
         .dropDuplicates(["order_id", "order_item_id"])
     return lines.join(known, "order_id", "left_anti")
