@@ -96,3 +96,12 @@ def test_alert_fires_strictly_above_threshold(spark, workdir):
     assert fired[0]["tick"].replace(tzinfo=None) == dt.datetime(2018, 3, 1, 10, 15)
     assert all(r["cancellations"] == 11 for r in fired)
     assert mo.cancellation_alerts(feed(10)).where("fired").count() == 0
+
+
+def test_wall_clock_heartbeat_has_the_feed_schema(spark):
+    beat = fd.wall_clock_heartbeat(spark)
+    assert beat.isStreaming
+    assert [(f.name, f.dataType) for f in beat.schema.fields] == \
+        [(f.name, f.dataType) for f in fd.FEED_SCHEMA.fields]
+    rows = fd.clock_rows(spark, [dt.datetime(2018, 1, 1, tzinfo=UTC)]).collect()
+    assert rows[0]["update_id"] is None and rows[0]["updated_at"] is not None
