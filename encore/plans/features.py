@@ -240,14 +240,16 @@ def _person_rows(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def repeat_pairs(customers: DataFrame, orders: DataFrame,
-                 anchors_require_order_id: bool = False) -> DataFrame:
+                 anchors_require_order_id: bool = False,
+                 person_rows: DataFrame | None = None) -> DataFrame:
     """Per person with an anchor: (anchor, strictly later delivered order row) pairs.
 
     Counted without forming the pairs: for each anchor, the number of the
     person's delivered rows after it, summed over the person's anchors.
     """
     anchors = account_anchors(customers, orders, require_order_id=anchors_require_order_id)
-    points = _person_rows(customers, orders).select("customer_unique_id", "order_id", TS)
+    rows = person_rows if person_rows is not None else _person_rows(customers, orders)
+    points = rows.select("customer_unique_id", "order_id", TS)
     marks = anchors.select("customer_unique_id", "customer_id",
                            F.col("first_order_date").alias(TS))
     later = count_later_points(points, marks, ["customer_unique_id"], TS,
@@ -311,7 +313,7 @@ def first_order_features_as_coded(customers: DataFrame, orders: DataFrame, items
         F.count_distinct("order_item_id").alias("_items"))
     counts = counts.select(*[F.col(c).alias(f"_k_{i}") for i, c in enumerate(gkey)], "_items")
     cond = [sums[c].eqNullSafe(counts[f"_k_{i}"]) for i, c in enumerate(gkey)]
-    pairs = repeat_pairs(customers, orders, anchors_require_order_id=True)
+    pairs = repeat_pairs(customers, orders, anchors_require_order_id=True, person_rows=rows)
     out = (sums.join(counts, cond, "left")
            .join(pairs, "customer_unique_id", "left"))
     return out.select(
