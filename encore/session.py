@@ -71,14 +71,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_workspace(spark: SparkSession, name: str) -> str:
-    """A new, empty folder for one job run under the shared checkpoint folder."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """The path of a new folder for one job run under the shared checkpoint folder; writers create it."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 _SHIPPED: set[str] = set()
