@@ -12,6 +12,8 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -30,42 +32,77 @@ COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = 60 // COUNTS
 WIDEST = (1 << 60) - 1
 
-CACHED_PIECES = 400_000
-# A piece is a run of white space and what follows it up to the next white space. The tokenizer never joins
-# characters across the start of such a run, so pieces are encoded alone and remembered.
+CACHED_PIECES = 600_000
+# A run of white space and what follows it, up to the next white space.
 PIECE = re.compile(r"\s*\S+|\s+")
 # White space that regular expression engines disagree on, and the start of a special token.
-WHOLE = re.compile(r"[^\S\t\n\r ]|᠎|<\|")
+UNSURE = re.compile(r"[^\S\t\n\r ]|\u180e|<\|")
+# Without these, each space or line break of a text stands alone or next to one other.
+LONG_GAPS = ["\t", "\r", *("".join(gap) for gap in product(" \n", repeat=3))]
 
 
-class PieceEncoder(dict):
-    """A byte-level BPE tokenizer that remembers the ids of recent pieces, as little-endian uint32.
+class UnsurePiece(Exception):
+    """A piece whose ids may depend on the text around it."""
+
+
+class Pieces(dict):
+    """Ids of recent pieces, each encoded with ``lead`` before it, as little-endian uint32.
 
     When the memory is full it becomes the older half; pieces seen again move back to the new one.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, lead: str):
         super().__init__()
-        self.tokenizer = tokenizer
+        self.tokenizer, self.lead = tokenizer, lead
         self.older: dict[str, bytes] = {}
 
-    def _direct(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= CACHED_PIECES:
             self.older = dict(self)
             self.clear()
         ids = self.older.get(piece)
         if ids is None:
-            ids = self._direct(piece)
+            if UNSURE.search(piece):
+                raise UnsurePiece
+            ids = direct_ids(self.tokenizer, self.lead + piece)
         self[piece] = ids
         return ids
 
+
+def direct_ids(tokenizer: Tokenizer, text: str) -> bytes:
+    return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
+class PieceEncoder:
+    """A byte-level BPE tokenizer that encodes every distinct piece of text once.
+
+    The tokenizer never joins characters across the start of a run of white space, so texts are cut there. Where runs
+    are short, cutting at every space and line break gives the same ids.
+    """
+
+    def __init__(self, model: str):
+        self.tokenizer = Tokenizer.from_str(model)
+        self.plain, self.spaced = Pieces(self.tokenizer, ""), Pieces(self.tokenizer, " ")
+        self.line_break = direct_ids(self.tokenizer, "\n")
+
+    def _line(self, line: str) -> bytes:
+        first, *rest = line.split(" ")
+        return self.plain[first] + b"".join(map(self.spaced.__getitem__, rest))
+
     def encode(self, text: str) -> bytes:
-        if WHOLE.search(text):
-            return self._direct(text)
-        return b"".join(map(self.__getitem__, PIECE.findall(text)))
+        """The text's ids, equal to those of the tokenizer on the whole text."""
+        try:
+            if text[-2:].isspace() or any(gap in text for gap in LONG_GAPS):
+                return b"".join(map(self.plain.__getitem__, PIECE.findall(text)))
+            return self.line_break.join(map(self._line, text.split("\n")))
+        except UnsurePiece:
+            return direct_ids(self.tokenizer, text)
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(model: str) -> PieceEncoder:
+    """The encoder of this Python worker, which keeps its pieces from one task to the next."""
+    return PieceEncoder(model)
 
 
 def encode_words(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -77,13 +114,8 @@ def encode_words(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     blocks = -(-n // BLOCK)
     padded = np.zeros(blocks * BLOCK + int(COUNTS[0]), U64)
     padded[:n] = values
-    bits = np.zeros(len(padded), np.int8)
-    rest = padded.copy()
-    for step in (32, 16, 8, 4, 2, 1):
-        high = rest >= U64(1 << step)
-        bits[high] += step
-        rest[high] >>= U64(step)
-    bits += (rest > 0).astype(np.int8)
+    # Exact up to 53 bits; above, a value may count as one bit wider, which still fits.
+    bits = np.minimum(np.frexp(padded.astype(np.float64))[1], 60).astype(np.int8)
     # The first selector whose ids from here on all fit. Windows of width w hold the widest id of w positions.
     best = np.full(blocks * BLOCK, len(COUNTS) - 1, np.int8)
     widest, width = bits, 1
@@ -137,7 +169,7 @@ def decode_words(words: np.ndarray, offsets: np.ndarray, count: int) -> np.ndarr
 
 def _segments(batches: Iterator[pa.RecordBatch], model: str, end_id: int,
               schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    encoder = PieceEncoder(Tokenizer.from_str(model))
+    encoder = worker_encoder(model)
     end = np.array([end_id], "<u4").tobytes()
     shard, before = TaskContext.get().partitionId(), 0
     for block in text_blocks(batches):
