@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import product
 from pathlib import Path
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -32,14 +33,19 @@ COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = 60 // COUNTS
 WIDEST = (1 << 60) - 1
 
-CACHED_PIECES = 600_000
+CACHED_PIECES = 800_000
 # A run of white space and what follows it, up to the next white space.
 PIECE = re.compile(r"\s*\S+|\s+")
 # White space that regular expression engines disagree on, and the start of a special token.
 UNSURE = re.compile(r"[^\S\t\n\r ]|\u180e|<\|")
+MARKS = "!#$%&*,.:;?|"
 # Without these, each space or line break of a text stands alone or next to one other.
 LONG_GAPS = ["\t", "\r", *("".join(gap) for gap in product(" \n", repeat=3))]
 
+# Byte-level models write printable bytes as themselves and the others as the characters from 256 on, in order.
+PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_SYMBOLS = {byte: 256 + i for i, byte in enumerate(sorted(set(range(256)) - PRINTABLE))}
+
 
 class UnsurePiece(Exception):
     """A piece whose ids may depend on the text around it."""
@@ -51,9 +57,11 @@ class Pieces(dict):
     When the memory is full it becomes the older half; pieces seen again move back to the new one.
     """
 
-    def __init__(self, tokenizer: Tokenizer, lead: str):
+    def __init__(self, tokenizer: Tokenizer, lead: str = "", marks: Pieces | None = None):
         super().__init__()
         self.tokenizer, self.lead = tokenizer, lead
+        self.marks = self if marks is None else marks
+        self.model = tokenizer.model
         self.older: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
@@ -62,15 +70,28 @@ class Pieces(dict):
             self.clear()
         ids = self.older.get(piece)
         if ids is None:
-            if UNSURE.search(piece):
+            word = piece.rstrip(MARKS)
+            if word != piece and word[-1:].isalpha():
+                # The tokenizer always cuts between a letter and such a mark.
+                ids = self[word] + self.marks[piece[len(word):]]
+            elif piece.isalpha():
+                # Letters are one unit of the tokenizer, so its model can take them directly.
+                symbols = (self.lead + piece).encode().decode("latin-1").translate(BYTE_SYMBOLS)
+                ids = packed([token.id for token in self.model.tokenize(symbols)])
+            elif UNSURE.search(piece):
                 raise UnsurePiece
-            ids = direct_ids(self.tokenizer, self.lead + piece)
+            else:
+                ids = direct_ids(self.tokenizer, self.lead + piece)
         self[piece] = ids
         return ids
 
 
+def packed(ids: list[int]) -> bytes:
+    return pack(f"<{len(ids)}I", *ids)
+
+
 def direct_ids(tokenizer: Tokenizer, text: str) -> bytes:
-    return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    return packed(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
 class PieceEncoder:
@@ -82,7 +103,8 @@ class PieceEncoder:
 
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
-        self.plain, self.spaced = Pieces(self.tokenizer, ""), Pieces(self.tokenizer, " ")
+        self.plain = Pieces(self.tokenizer)
+        self.spaced = Pieces(self.tokenizer, " ", self.plain)
         self.line_break = direct_ids(self.tokenizer, "\n")
 
     def _line(self, line: str) -> bytes:

@@ -11,7 +11,7 @@ from encore.llm import token_files as tf
 
 ODD_TEXTS = ["", " ", "\n", "  x", "x  ", "x \n", "a  b\n\n c\t\td \r\n", "a   b", "a\n\n\nb", "a \n b", "\n\nab",
              "it's  don't 'll\n's", "a\x1cb !\x1c! c  d e", "<|endoftext|> x <|endoftext|>", "１２ ³ ½ a1b2_c__ --  　",
-             "x́\ń é", "word " * 3000, "tab\tend\t", "a\xa0b", "᠎ a"]
+             "x́\ń é", "word " * 3000, "tab\tend\t", "a\xa0b", "᠎ a", "end. end.. end!!! <|end. it's, x'. 5, é, ́, .,; a.b, I'll. |", "ab.\n ab, ab|", "<|endoftext|>."]
 
 
 @pytest.fixture(scope="module")
