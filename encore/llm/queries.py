@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from encore.llm.decontamination import find_benchmark_passages
 from encore.llm.html_text import extract_main_text
+from encore.llm.jaccard_join import near_duplicates
 from encore.llm.mixture import mix_sources
 from encore.llm.repetition import measure_repetition
 from encore.llm.secret_scan import labelled_findings, scan_secrets, train_on_findings
@@ -98,3 +99,8 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
             .select("doc_id", value["level_0"].alias("domain"), value["level_1"].alias("lang"),
                     value["level_2"].alias("source"), value["tokens"].alias("tokens"),
                     value["copies"].alias("copies")))
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Shingle count and near-duplicate component of every document."""
+    return near_duplicates(read(spark, folder, "documents"))
