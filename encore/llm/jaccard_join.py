@@ -11,7 +11,8 @@ The steps:
    only such shingles has no partner and leaves the join.
 3. Classes with an equal least shingle under one of several hash orders are compared with one of their group. This
    joins large groups of near copies without forming their pairs.
-4. The prefix filters look for links between classes that are not yet connected. These are verified too.
+4. The prefix filters look for links between classes that are not yet connected. Similar classes stand in blocks, and
+   whole blocks are compared, so a large group of texts that are alike but not linked costs few rows.
 
 Steps 3 and 4 find the components of the full link graph: step 4 misses no link between different components.
 """
@@ -35,6 +36,7 @@ SHINGLE = 5
 PERCENT = 75
 ORDERS = 3
 QUICK_ORDERS = 8
+BLOCK = 48
 
 SET_KIND = T.StructType([T.StructField("n", T.LongType()), T.StructField("class", T.LongType())])
 
@@ -172,10 +174,10 @@ def _least_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _send_prefixes(batches: Iterator[pa.RecordBatch], orders: int, parts: int) -> Iterator[pa.RecordBatch]:
-    """Prefix shingles of every order by partition, with class, size and component."""
+    """Prefix shingles of every order by partition, with block, size and component."""
     for batch in batches:
         rows = []
-        facts = np.stack([batch.column(name).to_numpy() for name in ("class", "size", "component")], 1)
+        facts = np.stack([batch.column(name).to_numpy() for name in ("block", "size", "component")], 1)
         for seed in range(orders):
             values = [np.frombuffer(x, np.int64) for x in batch.column(f"prefix_{seed}").to_pylist()]
             owner = np.repeat(np.arange(len(values)), [len(v) for v in values])
@@ -186,40 +188,76 @@ def _send_prefixes(batches: Iterator[pa.RecordBatch], orders: int, parts: int) -
         yield _batch(rows, ["part", "keys", "facts"])
 
 
-def _open_pairs(table: pa.Table, percent: int, orders: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of classes of different components and similar sizes that share a prefix shingle, by order."""
+def _open_blocks(table: pa.Table, percent: int, orders: int) -> pa.Table:
+    """Pairs of blocks whose members share a prefix shingle and may be linked anew, by order.
+
+    A pair is left out if its members' sizes are too far apart, or if all of them are in one component already.
+    """
     keys = joined(table["keys"], np.int64)
-    facts = joined(table["facts"], np.int64).reshape(-1, 3)
-    order = np.lexsort((facts[:, 2], keys))
-    keys, facts = keys[order], facts[order]
-    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
-    ends = np.append(starts[1:], len(keys))[:len(starts)]
-    mixed = facts[starts, 2] != facts[ends - 1, 2]
-    found: list[np.ndarray] = []
-    held = 0
-
-    def ready() -> pa.RecordBatch:
-        pairs = np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 3), np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(pairs[:, i])) for i in range(3)],
-                                          names=["a", "b", "order"])
-
-    for start, end in zip(starts[mixed], ends[mixed], strict=True):
-        group = facts[start:end]
-        later = np.searchsorted(group[:, 2], group[:, 2], "right")
-        for i in np.flatnonzero(later < len(group)):
-            other = group[later[i]:]
-            near = (100 * np.minimum(other[:, 1], group[i, 1]) >= percent * np.maximum(other[:, 1], group[i, 1]))
-            other = other[near, 0]
-            if len(other):
-                pair = np.empty((len(other), 3), np.int64)
-                pair[:, 0], pair[:, 1] = np.minimum(other, group[i, 0]), np.maximum(other, group[i, 0])
-                pair[:, 2] = keys[start] % orders
-                found.append(pair)
-                held += len(pair)
-        if held > 500_000:
-            yield ready()
-            found, held = [], 0
-    yield ready()
+    blocks, sizes, components = joined(table["facts"], np.int64).reshape(-1, 3).T
+    order = np.lexsort((blocks, keys))
+    keys, blocks, sizes, components = keys[order], blocks[order], sizes[order], components[order]
+    new = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (blocks[1:] != blocks[:-1])])[:len(keys)])
+    least, most = np.minimum.reduceat(sizes, new), np.maximum.reduceat(sizes, new)
+    low, high = np.minimum.reduceat(components, new), np.maximum.reduceat(components, new)
+    keys, blocks = keys[new], blocks[new]
+    # Every block is paired with itself and the later ones of its shingle, a bounded number of pairs at a time.
+    count = np.searchsorted(keys, keys, "right") - np.arange(len(keys))
+    total = np.cumsum(count)
+    found = [np.zeros((0, 3), np.int64)]
+    at = 0
+    while at < len(keys):
+        stop = max(at + 1, int(np.searchsorted(total, total[at] + 1_000_000)))
+        i = np.repeat(np.arange(at, stop), count[at:stop])
+        j = i + np.arange(len(i)) - np.repeat(np.cumsum(count[at:stop]) - count[at:stop], count[at:stop])
+        near = (100 * most[i] >= percent * least[j]) & (100 * most[j] >= percent * least[i])
+        known = np.maximum(high[i], high[j]) == np.minimum(low[i], low[j])
+        i, j = i[near & ~known], j[near & ~known]
+        pairs = np.stack([blocks[i], blocks[j], keys[i] % orders], 1)
+        _, first = np.unique(mix(pairs[:, 0].astype(U64) + mix(pairs[:, 1].astype(U64) + pairs[:, 2].astype(U64))),
+                             return_index=True)
+        found.append(pairs[first])
+        at = stop
+    pairs = np.unique(np.concatenate(found), axis=0)
+    return pa.table({name: np.ascontiguousarray(pairs[:, i]) for i, name in enumerate(("a", "b", "order"))})
+
+
+def _similar(sets: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which pairs of sets reach the threshold, from products of their incidence matrix."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    values, column = np.unique(np.concatenate(sets), return_inverse=True)
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, len(values), 1 << 14):
+        a, b = np.searchsorted(column, [start, start + (1 << 14)])
+        table = np.zeros((len(sets), 1 << 14), np.float32)
+        table[owner[a:b], column[a:b] - start] = 1
+        common += table @ table.T
+    both = common.astype(np.int64)
+    # Sets hold only shared shingles, so a set need not look similar to itself.
+    return (100 * both >= percent * (sizes[:, None] + sizes - both)) | np.eye(len(sets), dtype=bool)
+
+
+def _join_blocks(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Links that connect the similar members of two blocks: each to the first of its component there."""
+    for batch in batches:
+        found = []
+        for left, right, a, b in zip(*[batch.column(name).to_pylist() for name in ("left", "right", "a", "b")],
+                                     strict=True):
+            members = left if a == b else left + right
+            similar = _similar([np.frombuffer(m["shingles"], np.int64) for m in members],
+                               np.array([m["size"] for m in members]), percent)
+            label = np.arange(len(members))
+            while True:
+                least = np.where(similar, label, len(label)).min(1)
+                if (least == label).all():
+                    break
+                label = least
+            found += [(members[i]["class"], members[label[i]]["class"]) for i in np.flatnonzero(
+                label != np.arange(len(label)))]
+        yield pa.RecordBatch.from_arrays([pa.array([pair[i] for pair in found], pa.int64()) for i in (0, 1)],
+                                         names=["a", "b"])
 
 
 def _verify(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -276,15 +314,23 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     links = verified_links(quick, sets, percent).checkpoint()
     known = connected_components(links)
 
-    placed = (sets.drop("shingles").join(known, sets["class"] == known["node"], "left")
-              .withColumn("component", F.coalesce("component", "class")).drop("node"))
-    keys = placed.mapInArrow(lambda batches: _send_prefixes(batches, orders, parts),
-                             "part int, keys binary, facts binary")
-    pairs = (keys.groupBy("part").applyInArrow(
-        lambda table: pa.Table.from_batches(list(_open_pairs(table, percent, orders))), "a long, b long, order long")
-        .groupBy("a", "b").agg(F.bit_or(F.expr("shiftleft(1L, int(order))")).alias("seen"))
-        .where(F.col("seen") == (1 << orders) - 1).select("a", "b"))
-    late = verified_links(pairs, sets, percent)
+    # Blocks of about BLOCK classes: members of one component, or unlinked classes of one group of the step before.
+    pivots = least.join(groups, ["order", "least"]).groupBy("class").agg(F.min("b").alias("pivot"))
+    placed = (sets.join(known.withColumnRenamed("node", "class"), "class", "left").join(pivots, "class")
+              .withColumn("family", F.struct(F.coalesce("component", "pivot"), F.col("component").isNull())))
+    families = placed.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    placed = (placed.join(families, "family")
+              .withColumn("block", F.xxhash64("family", F.pmod(F.xxhash64("class"), F.col("blocks"))))
+              .withColumn("component", F.coalesce("component", "class")).drop("family", "blocks").checkpoint())
+    keys = placed.drop("shingles").mapInArrow(lambda batches: _send_prefixes(batches, orders, parts),
+                                              "part int, keys binary, facts binary")
+    pairs = (exchange(keys, lambda table: _open_blocks(table, percent, orders), "a long, b long, order long")
+             .groupBy("a", "b").agg(F.bit_or(F.expr("shiftleft(1L, int(order))")).alias("seen"))
+             .where(F.col("seen") == (1 << orders) - 1).select("a", "b"))
+    members = placed.groupBy("block").agg(F.collect_list(F.struct("class", "size", "shingles")).alias("members"))
+    late = (pairs.join(members.select(F.col("block").alias("a"), F.col("members").alias("left")), "a")
+            .join(members.select(F.col("block").alias("b"), F.col("members").alias("right")), "b")
+            .mapInArrow(lambda batches: _join_blocks(batches, percent), "a long, b long"))
     components = connected_components(links.union(late))
 
     classes = (described.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("first"))
