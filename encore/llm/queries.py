@@ -14,6 +14,7 @@ from encore.llm.decontamination import find_benchmark_passages
 from encore.llm.html_text import extract_main_text
 from encore.llm.jaccard_join import near_duplicates
 from encore.llm.mixture import mix_sources
+from encore.llm.repeated_bytes import remove_repeated_bytes
 from encore.llm.repetition import measure_repetition
 from encore.llm.secret_scan import labelled_findings, scan_secrets, train_on_findings
 from encore.llm.token_files import read_token_digests, write_token_files
@@ -104,3 +105,8 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Shingle count and near-duplicate component of every document."""
     return near_duplicates(read(spark, folder, "documents"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes removed from every document because they occur earlier in the corpus."""
+    return remove_repeated_bytes(read(spark, folder, "documents"), keep_bytes=False)
