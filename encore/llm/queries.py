@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from encore.llm.decontamination import find_benchmark_passages
 from encore.llm.html_text import extract_main_text
 from encore.llm.jaccard_join import near_duplicates
+from encore.llm.line_dedup import repeated_lines
 from encore.llm.mixture import mix_sources
 from encore.llm.repeated_bytes import remove_repeated_bytes
 from encore.llm.repetition import measure_repetition
@@ -110,3 +111,9 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes removed from every document because they occur earlier in the corpus."""
     return remove_repeated_bytes(read(spark, folder, "documents"), keep_bytes=False)
+
+
+def lines_seen_before(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of lines of every document, and those that repeat an earlier line exactly or nearly."""
+    found = repeated_lines(read(spark, folder, "documents"))
+    return found.select("doc_id", "n_lines", F.size("repeated").alias("n_repeated"), "repeated")
