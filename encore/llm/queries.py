@@ -105,7 +105,7 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Shingle count and near-duplicate component of every document."""
-    return near_duplicates(read(spark, folder, "documents"))
+    return near_duplicates(read(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id")
 
 
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
