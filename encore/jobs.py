@@ -227,17 +227,11 @@ def order_change_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     return ld.read_changes(spark, store).where(F.col("batch_id") == 1)
 
 
-_REPLAYS: dict[tuple[str, str], ld.OrderStore] = {}
-
-
 def _replayed_store(spark: SparkSession, data_dir: str) -> ld.OrderStore:
-    """The warehouse after the daily replay; replayed once per application and data folder."""
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _REPLAYS:
-        store, feed = _initial_store(spark, data_dir)
-        ld.daily_order_loads(spark, store, feed)
-        _REPLAYS[key] = store
-    return _REPLAYS[key]
+    """A new warehouse after the initial load and one run for every landing day."""
+    store, feed = _initial_store(spark, data_dir)
+    ld.daily_order_loads(spark, store, feed)
+    return store
 
 
 def daily_incremental_loads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,9 @@ with one partially aggregated count, then spread their rows over several
 salted sub-keys. They replicate only the bounded partner rows of the hot
 keys.
 
-The hot-key list is the top ``max_hot_keys`` keys by row count, so what
-reaches the driver and what is broadcast has a fixed bound.
+A hot key holds at least half of a shuffle partition's fair share, so there
+are at most twice as many hot keys as partitions. That bounds what reaches the
+driver and what is broadcast.
 """
 
 from __future__ import annotations
@@ -20,9 +21,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MAX_HOT_KEYS = 64
-MAX_SALTS = 64
-
 
 def _shuffle_partitions(df: DataFrame) -> int:
     spark = df.sparkSession
@@ -30,12 +28,12 @@ def _shuffle_partitions(df: DataFrame) -> int:
 
 
 def hot_keys(df: DataFrame, key: Sequence[str], share: float | None = None,
-             max_hot_keys: int = MAX_HOT_KEYS, min_rows: int = 2) -> DataFrame | None:
+             min_rows: int = 2) -> DataFrame | None:
     """Keys holding more than ``share`` of the non-NULL-key rows, with a salt count.
 
     The default share is half a shuffle partition's fair share. Returns a
     small local DataFrame (``key`` columns plus ``_salts``), or None when no
-    key is hot. At most ``max_hot_keys`` rows reach the driver.
+    key is hot. At most ``1 / share`` rows can reach the driver.
     """
     key = list(key)
     parts = _shuffle_partitions(df)
@@ -49,14 +47,13 @@ def hot_keys(df: DataFrame, key: Sequence[str], share: float | None = None,
     if total == 0:
         return None
     threshold = max(min_rows, math.ceil(total * share))
-    top = (counts.where(F.col("_rows") >= threshold)
-           .orderBy(F.desc("_rows")).limit(max_hot_keys).collect())
+    top = counts.where(F.col("_rows") >= threshold).collect()
     if not top:
         return None
     fair = max(1, total // parts)
     rows = []
     for r in top:
-        salts = int(min(MAX_SALTS, max(2, math.ceil(r["_rows"] / fair))))
+        salts = max(2, math.ceil(r["_rows"] / fair))
         rows.append(tuple(r[k] for k in key) + (salts,))
     fields = [df.schema[k] for k in key]
     schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in fields]

@@ -47,9 +47,6 @@ from encore.sources.tables import CLEAN_ORDER_COLUMNS, CLEAN_ORDER_SCHEMA, ORDER
 PIPELINE = "order_pipeline"
 TS = "order_purchase_timestamp"
 PARTITIONS = ["order_year", "order_month"]
-# A batch with at most this many rows is broadcast into the merge, so the
-# stored table is read partition-pruned and never shuffled.
-BROADCAST_BATCH_ROWS = 2_000_000
 
 LOG_SCHEMA = T.StructType([
     T.StructField("pipeline_name", T.StringType()),
@@ -163,14 +160,6 @@ def read_changes(spark: SparkSession, store: OrderStore) -> DataFrame | None:
     return spark.read.schema(CHANGE_SCHEMA).parquet(store.order_changes).select(*cols)
 
 
-def load_state(log: DataFrame) -> DataFrame:
-    """Per pipeline: the mark after the latest run and the total of rows read."""
-    return log.groupBy("pipeline_name").agg(
-        F.max_by("high_water_mark", "batch_id").alias("last_load_timestamp"),
-        F.sum("rows_read").cast("long").alias("rows_loaded"),
-    )
-
-
 STATE_SCHEMA = T.StructType([
     T.StructField("last_load_timestamp", T.TimestampType()),
     T.StructField("rows_loaded", T.LongType()),
@@ -188,31 +177,34 @@ def read_state(spark: SparkSession, store: OrderStore) -> DataFrame | None:
 
 @dataclass(frozen=True)
 class PipelineLog:
-    """What the log says about one pipeline: its runs, mark and rows read so far."""
+    """What the log says about one pipeline: any runs, mark, rows read so far, and one batch's record."""
 
-    runs: dict
+    any_runs: bool
     mark: int | None
     rows_loaded: int
+    done: LoadResult | None
 
 
-def pipeline_log(spark: SparkSession, store: OrderStore, pipeline: str = PIPELINE) -> PipelineLog:
-    """Read one pipeline's log records (one small row per run) in a single job."""
+def pipeline_log(spark: SparkSession, store: OrderStore, pipeline: str = PIPELINE,
+                 batch_id: int | None = None) -> PipelineLog:
+    """Sum up one pipeline's log, and look up the record of ``batch_id``, in a single job."""
     log = read_log(spark, store)
     if log is None:
-        return PipelineLog({}, None, 0)
-    rows = log.where(F.col("pipeline_name") == pipeline).select(
-        "batch_id", "rows_read", "rows_rejected", "rows_inserted", "rows_updated",
-        F.unix_micros("high_water_mark").alias("mark")).collect()
-    runs = {int(r["batch_id"]): r for r in rows}
-    marks = [r["mark"] for r in rows if r["mark"] is not None]
-    return PipelineLog(runs, max(marks) if marks else None, sum(int(r["rows_read"]) for r in rows))
+        return PipelineLog(False, None, 0, None)
+    mark = F.unix_micros("high_water_mark")
+    record = F.struct("batch_id", "rows_read", "rows_rejected", "rows_inserted", "rows_updated", mark.alias("mark"))
+    row = log.where(F.col("pipeline_name") == pipeline).agg(
+        F.count(F.lit(1)).alias("runs"), F.max(mark).alias("mark"), F.sum("rows_read").alias("rows"),
+        F.max(F.when(F.col("batch_id") == F.lit(batch_id), record)).alias("done")).first()
+    done = LoadResult(*row["done"]) if row["done"] is not None else None
+    return PipelineLog(row["runs"] > 0, row["mark"], int(row["rows"] or 0), done)
 
 
 def current_mark(spark: SparkSession, store: OrderStore,
                  pipeline: str = PIPELINE) -> tuple[bool, int | None]:
     """(any run logged, mark in microseconds) for a pipeline; no mark before rows were read."""
     state = pipeline_log(spark, store, pipeline)
-    return bool(state.runs), state.mark
+    return state.any_runs, state.mark
 
 
 def _partition_filter(parts: list[tuple]) -> F.Column:
@@ -240,18 +232,16 @@ def run_order_load(spark: SparkSession, store: OrderStore, source: DataFrame, ba
     the step runs (progress reporting).
     """
     step = on_step or (lambda name: None)
-    history = pipeline_log(spark, store, pipeline)
-    done = history.runs.get(batch_id)
-    if done is not None:
+    history = pipeline_log(spark, store, pipeline, batch_id)
+    if history.done is not None:
         # Committed already; the state may lag the log if a stop came between them.
         _write_state(spark, store, pipeline, history.mark, history.rows_loaded)
         storage.remove(spark, store.staging(pipeline, batch_id))
-        return LoadResult(batch_id, done["rows_read"], done["rows_rejected"],
-                          done["rows_inserted"], done["rows_updated"], done["mark"])
+        return history.done
 
     mark = history.mark
     batch = source
-    if use_mark and history.runs and mark is not None:
+    if use_mark and history.any_runs and mark is not None:
         since = mark - (int(lookback.total_seconds() * 1_000_000) if lookback else 0)
         batch = batch.where(F.col(TS) > micros_lit(since))
     staging = store.staging(pipeline, batch_id)
@@ -293,9 +283,8 @@ def run_order_load(spark: SparkSession, store: OrderStore, source: DataFrame, ba
             winners.write.mode("overwrite").parquet(winners_path)
         winners = spark.read.schema(store.schema).parquet(winners_path)
         step("merge")
-        merged, parts, counts = _merge_touched(spark, store, winners,
-                                               small=rows_read <= BROADCAST_BATCH_ROWS)
-        _spread_over_files(merged, len(parts)).write.mode("overwrite").parquet(merged_path)
+        merged, months, counts = _merge_touched(spark, store, winners)
+        _spread_over_files(merged, months).write.mode("overwrite").parquet(merged_path)
     merged = spark.read.parquet(merged_path)
     if counts is None:
         row = merged.agg(
@@ -311,7 +300,8 @@ def run_order_load(spark: SparkSession, store: OrderStore, source: DataFrame, ba
 
     step("changes")
     changes = change_rows(merged, batch_id, micros_lit(to_micros(run_at))).drop("batch_id")
-    changes.coalesce(1).write.mode("overwrite").parquet(f"{store.order_changes}/batch_id={batch_id}")
+    changes.write.mode("overwrite").parquet(
+        f"{store.order_changes}/pipeline_name={pipeline}/batch_id={batch_id}")
 
     result = LoadResult(batch_id, rows_read, int(stats["rejected"]), counts[0], counts[1], new_mark)
     _commit_log(spark, store, pipeline, run_at, result, history, step)
@@ -332,17 +322,15 @@ def _spread_over_files(merged: DataFrame, touched: int) -> DataFrame:
     return merged.repartition(*[F.col(c) for c in PARTITIONS], salt)
 
 
-def _merge_touched(spark: SparkSession, store: OrderStore, winners: DataFrame, small: bool):
-    """Merged rows of every partition the batch touches, the partitions, and (inserts, updates)."""
+def _merge_touched(spark: SparkSession, store: OrderStore, winners: DataFrame):
+    """Merged rows of every partition the batch touches, how many those are, and (inserts, updates)."""
     if not storage.has_data(spark, store.clean_orders):
         merged = (winners.select(*store.columns)
                   .withColumn("previous_status", F.lit(None).cast("string"))
                   .withColumn("change_type", F.lit("insert")))
-        return merged, [None], None
+        return merged, winners.select(*PARTITIONS).distinct().count(), None
     target = read_clean_orders(spark, store)
-    keys = winners.select("order_id")
-    keys = F.broadcast(keys) if small else keys
-    matched = target.select("order_id", *PARTITIONS).join(keys, "order_id")
+    matched = target.select("order_id", *PARTITIONS).join(winners.select("order_id"), "order_id")
     new_winners = winners.join(matched.select("order_id"), "order_id", "left_anti")
     touched = (matched.select(*PARTITIONS, F.lit(0).alias("_new"))
                .unionByName(new_winners.select(*PARTITIONS, F.lit(1).alias("_new")))
@@ -351,16 +339,14 @@ def _merge_touched(spark: SparkSession, store: OrderStore, winners: DataFrame, s
                .collect())
     parts = [(r["order_year"], r["order_month"]) for r in touched]
     counts = (sum(int(r["ins"]) for r in touched), sum(int(r["upd"]) for r in touched))
-    merged = merge_orders(target.where(_partition_filter(parts)), winners, broadcast_source=small,
-                          versioned=store.versioned, new_winners=new_winners if small else None)
-    return merged, parts, counts
+    merged = merge_orders(target.where(_partition_filter(parts)), winners, versioned=store.versioned)
+    return merged, len(parts), counts
 
 
 def _commit_log(spark: SparkSession, store: OrderStore, pipeline: str, run_at: dt.datetime,
                 result: LoadResult, history: PipelineLog, step: Callable[[str], None]) -> None:
     step("log")
     record = spark.range(1).select(
-        F.lit(pipeline).alias("pipeline_name"),
         micros_lit(to_micros(run_at)).alias("run_at"),
         micros_lit(result.high_water_mark).alias("high_water_mark"),
         F.lit(result.rows_read).cast("long").alias("rows_read"),
@@ -369,7 +355,7 @@ def _commit_log(spark: SparkSession, store: OrderStore, pipeline: str, run_at: d
         F.lit(result.rows_updated).cast("long").alias("rows_updated"),
     )
     record.coalesce(1).write.mode("overwrite").parquet(
-        f"{store.load_log}/batch_id={result.batch_id}")
+        f"{store.load_log}/pipeline_name={pipeline}/batch_id={result.batch_id}")
     step("state")
     _write_state(spark, store, pipeline, result.high_water_mark,
                  history.rows_loaded + result.rows_read)
@@ -410,9 +396,10 @@ def daily_order_loads(spark: SparkSession, store: OrderStore, feed: DataFrame,
     """
     results = []
     for k, day in enumerate(landing_days(feed), start=1):
-        source = feed.where(utc_date("landed_at") == F.lit(day))
-        run_at = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(0, 0),
-                                     tzinfo=dt.timezone.utc)
+        start = dt.datetime.combine(day, dt.time(0, 0), tzinfo=dt.timezone.utc)
+        run_at = start + dt.timedelta(days=1)
+        source = feed.where((F.col("landed_at") >= micros_lit(to_micros(start)))
+                            & (F.col("landed_at") < micros_lit(to_micros(run_at))))
         results.append(run_order_load(spark, store, source, k, run_at, rule="feed",
                                       use_mark=True, pipeline=pipeline, on_step=on_step))
     return results

@@ -34,9 +34,9 @@ NUM_TREES = 100
 MAX_DEPTH = 10
 SEED = 42
 FEATURE_SUBSET = "2"
-# Rows are hash-partitioned by person into this many partitions and sorted
-# before fitting, so one seed gives one forest whatever the input layout.
-TRAINING_PARTITIONS = 8
+# Rows are hash-partitioned by person and sorted before fitting, so one seed and one number of partitions give one
+# forest whatever the input layout. This session setting holds the number; the default is the session's parallelism.
+PARTITIONS_SETTING = "spark.encore.trainingPartitions"
 
 # Held-out share: an MD5 prefix below this bound (a fifth of the range).
 HOLDOUT_BOUND = "33333333"
@@ -86,7 +86,9 @@ def training_rows(features: DataFrame, seed: int = SEED) -> DataFrame:
     """Rows of training persons, laid out deterministically for fitting."""
     rows = features.where(~holdout_flag(seed=seed)).select(
         "customer_unique_id", *MODEL_INPUTS, F.col(LABEL).cast("double").alias("_label"))
-    return rows.repartition(TRAINING_PARTITIONS, "customer_unique_id") \
+    spark = features.sparkSession
+    partitions = int(spark.conf.get(PARTITIONS_SETTING, None) or spark.sparkContext.defaultParallelism)
+    return rows.repartition(partitions, "customer_unique_id") \
         .sortWithinPartitions("customer_unique_id")
 
 

@@ -150,12 +150,14 @@ def approx_daily_customers(orders: DataFrame, customers: DataFrame) -> DataFrame
     """Per UTC purchase date: exact distinct orders and an estimate of distinct persons."""
     rows = orders.where(F.col(TS).isNotNull() & F.col("customer_id").isNotNull()).select(
         "order_id", "customer_id", utc_date(TS).alias("sales_date"))
-    with_person = lookup_join(rows, customers.select("customer_id", "customer_unique_id"),
-                              ["customer_id"], salt_by=["order_id"])
-    agg = with_person.groupBy("sales_date").agg(
-        F.count_distinct("order_id").alias("orders"),
-        F.approx_count_distinct("customer_unique_id", DISTINCT_RSD).alias("_persons"))
-    return agg.select("sales_date", "orders",
+    # Each account once a day, so the hot account is gone before the join and each day keeps one sketch.
+    accounts = rows.select("sales_date", "customer_id").distinct()
+    persons = (accounts.join(customers.select("customer_id", "customer_unique_id"), "customer_id")
+               .groupBy("sales_date")
+               .agg(F.approx_count_distinct("customer_unique_id", DISTINCT_RSD).alias("_persons")))
+    known = lookup_join(rows, customers.select("customer_id").distinct(), ["customer_id"], salt_by=["order_id"])
+    orders_per_day = known.groupBy("sales_date").agg(F.count_distinct("order_id").alias("orders"))
+    return orders_per_day.join(persons, "sales_date").select("sales_date", "orders",
                       F.least(F.col("_persons"), F.col("orders")).cast("long").alias("customers"))
 
 

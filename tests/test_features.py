@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from encore.plans import features as fe
@@ -115,3 +117,44 @@ def test_semantics_switch(tables):
         rows(fe.first_order_features_as_coded(*tables))
     with pytest.raises(ValueError):
         fe.create_first_order_features(*tables, semantics="other")
+
+
+def test_older_reading_matches_brute_force(spark):
+    """Made-up orders with tied anchors, repeated rows and several payments, counted pair by pair."""
+    rng = random.Random(11)
+    person = {f"c{i}": f"u{i % 9}" for i in range(20)}
+    customers = [(account, owner, "x", "S") for account, owner in person.items()]
+    orders = [(f"o{i}", rng.choice([*person, "c1"]), rng.choice(["delivered", "delivered", "shipped"]),
+               f"2018-01-{rng.randrange(1, 12):02}", f"2018-02-{rng.randrange(1, 4):02}") for i in range(60)]
+    orders += orders[:8]
+    items = [(f"o{rng.randrange(60)}", n % 4, n + 1, 1) for n in range(90)]
+    payments = [(f"o{rng.randrange(60)}", n, rng.choice(["card", "voucher"]), n % 5) for n in range(80)]
+
+    delivered = [o for o in orders if o[2] == "delivered"]
+    anchors = {}
+    for _, account, _, bought, _ in delivered:
+        anchors[account] = min(bought, anchors.get(account, bought))
+    pairs = {person[a]: 0 for a in anchors}
+    for account, anchor in anchors.items():
+        pairs[person[account]] += sum(person[o[1]] == person[account] and o[3] > anchor for o in delivered)
+    groups = {}
+    for order, account, _, bought, arrived in delivered:
+        same = sum(person[a] == person[account] and anchor == bought for a, anchor in anchors.items())
+        if same:
+            paid = [p for p in payments if p[0] == order]
+            group = groups.setdefault((account, bought, arrived), ([], [], []))
+            bought_items = [i for i in items if i[0] == order]
+            group[0].extend(i[1] for i in bought_items)
+            group[1].extend(i[2] for i in bought_items for _ in range(same * max(1, len(paid))))
+            group[2].extend(paid)
+    want = sorted((person[account], account, len(set(numbers)), float(sum(prices)) if prices else None,
+                   max((p[2] for p in paid), default=None), int(pairs[person[account]] > 1))
+                  for (account, _, _), (numbers, prices, paid) in groups.items())
+
+    tables = (b.customers(spark, customers), b.orders(spark, orders), b.items(spark, items), b.payments(spark, payments))
+    names = ["customer_unique_id", "customer_id", "first_order_items_count", "first_order_total_spend",
+             "first_order_payment_type", "is_repeat"]
+    got = [tuple(r) for r in fe.first_order_features_as_coded(*tables).select(*names).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
+    labels = {r["customer_unique_id"]: r["pairs"] for r in fe.repeat_labels_as_coded(*tables[:2]).collect()}
+    assert labels == pairs
