@@ -5,7 +5,8 @@ by its segments. It looks for the segments of lines that are as long or a little
 a segment can stand. Lines that meet at a segment are compared with a bit-parallel edit distance that computes only
 the band of cells within the limit, for many pairs at once.
 
-Lines are UTF-8 bytes, and so are edits.
+Lines that meet are compared only if few of their bytes can differ: each edit changes the parity of at most two byte
+counts. Lines are UTF-8 bytes, and so are edits.
 """
 
 from __future__ import annotations
@@ -64,12 +65,23 @@ def segment_keys(spans: SpanHashes, start: np.ndarray, end: np.ndarray,
                 yield True, fits, mix(spans(a + at[fits], a + stop[fits]) + salt[fits])
 
 
+def byte_parities(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """For each span, whether each of 32 classes of bytes occurs an odd number of times, as bits.
+
+    An edit changes at most two of the bits.
+    """
+    sums = np.zeros(len(data) + 1, np.uint32)
+    np.bitwise_xor.accumulate(np.uint32(1) << (data & 31).astype(np.uint32), out=sums[1:])
+    return sums[end] ^ sums[start]
+
+
 def _send_keys(batches: Iterator[pa.RecordBatch], distance: int, least: int, parts: int) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
-        _, _, start, end, spans = _lines(block.column("text"))
+        data, _, start, end, spans = _lines(block.column("text"))
         long = end - start >= least
         lines, first = np.unique(spans(start[long], end[long]), return_index=True)
         start, end = start[long][first], end[long][first]
+        parities = byte_parities(data, start, end)
         keys, owner, probes = [np.zeros(0, U64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)]
         for probe, which, key in segment_keys(spans, start, end, distance):
             keys.append(key)
@@ -79,14 +91,14 @@ def _send_keys(batches: Iterator[pa.RecordBatch], distance: int, least: int, par
         order, bounds = split_by((key % U64(parts)).astype(np.int64), parts)
         # The lowest bit of a key says whether it is a probe.
         rest = ((key >> U64(32)).astype(np.uint32) & np.uint32(0xFFFFFFFE)) | probe
-        rows = [(part, rest[i].tobytes(), lines[owner[i]].tobytes()) for part in range(parts)
-                if len(i := order[bounds[part]:bounds[part + 1]])]
+        rows = [(part, rest[i].tobytes(), lines[owner[i]].tobytes(), parities[owner[i]].tobytes())
+                for part in range(parts) if len(i := order[bounds[part]:bounds[part + 1]])]
         yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(
-            (pa.int32(), pa.binary(), pa.binary()))], names=["part", "keys", "lines"])
+            (pa.int32(), pa.binary(), pa.binary(), pa.binary()))], names=["part", "keys", "lines", "parities"])
 
 
-def _meet(table: pa.Table) -> pa.Table:
-    """Pairs of different lines where one probes a segment of the other."""
+def _meet(table: pa.Table, distance: int) -> pa.Table:
+    """Pairs of different lines where one probes a segment of the other and few byte parities differ."""
     keys = joined(table["keys"], np.uint32)
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
@@ -95,10 +107,11 @@ def _meet(table: pa.Table) -> pa.Table:
     low, high = np.searchsorted(group, group), np.searchsorted(group, group, "right")
     mixed = (high - low > 1) & (keys[low] != keys[np.maximum(high, 1) - 1]) if len(keys) else np.zeros(0, bool)
     keys, lines = keys[mixed], joined(table["lines"], np.int64)[order[mixed]]
+    parities = joined(table["parities"], np.uint32)[order[mixed]]
     order = np.lexsort((lines, keys))
-    keys, lines = keys[order], lines[order]
+    keys, lines, parities = keys[order], lines[order], parities[order]
     new = np.concatenate([[True], (keys[1:] != keys[:-1]) | (lines[1:] != lines[:-1])])[:len(keys)]
-    keys, lines = keys[new], lines[new]
+    keys, lines, parities = keys[new], lines[new], parities[new]
     probes = np.flatnonzero(keys & 1)
     low, high = np.searchsorted(keys, keys[probes] - 1), np.searchsorted(keys, keys[probes] - 1, "right")
     count = high - low
@@ -108,9 +121,11 @@ def _meet(table: pa.Table) -> pa.Table:
     while at < len(probes):
         stop = max(at + 1, int(np.searchsorted(total, total[at] + 1_000_000)))
         some = count[at:stop]
-        a = np.repeat(lines[probes[at:stop]], some)
-        b = lines[np.repeat(low[at:stop] - np.cumsum(some) + some, some) + np.arange(int(some.sum()))]
-        a, b = np.minimum(a, b)[a != b], np.maximum(a, b)[a != b]
+        i = np.repeat(probes[at:stop], some)
+        j = np.repeat(low[at:stop] - np.cumsum(some) + some, some) + np.arange(int(some.sum()))
+        alike = (lines[i] != lines[j]) & (np.bitwise_count(parities[i] ^ parities[j]) <= 2 * distance)
+        a, b = lines[i[alike]], lines[j[alike]]
+        a, b = np.minimum(a, b), np.maximum(a, b)
         _, first = np.unique(mix(a.astype(U64) + mix(b.astype(U64))), return_index=True)
         found.append(np.stack([a[first], b[first]], 1))
         at = stop
@@ -188,9 +203,9 @@ def near_lines(documents: DataFrame, text: str = "text", distance: int = DISTANC
         raise ValueError("least_bytes must be over twice the distance")
     rows = documents.select(F.col(text).alias("text"))
     keys = rows.mapInArrow(lambda batches: _send_keys(batches, distance, least_bytes, parts),
-                           "part int, keys binary, lines binary")
+                           "part int, keys binary, lines binary, parities binary")
     checkpoint_root(documents.sparkSession)
-    pairs = exchange(keys, _meet, "a long, b long").distinct().checkpoint()
+    pairs = exchange(keys, lambda table: _meet(table, distance), "a long, b long").distinct().checkpoint()
     asked = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
     texts = (rows.mapInArrow(lambda batches: _texts(batches, least_bytes), "line long, bytes binary")
              .join(asked, "line", "left_semi").groupBy("line").agg(F.first("bytes").alias("bytes")))
