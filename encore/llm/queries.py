@@ -22,12 +22,7 @@ from encore.llm.token_files import read_token_digests, write_token_files
 from encore.session import new_workspace, ship_package
 from encore.sources.tables import table_path
 
-# The tables name no domain. Sources numbered below ten are taken as crawled pages, all others as curated text.
-DOMAIN = F.when(F.regexp_extract("source", r"(\d+)$", 1).try_cast("int") < 10, "crawled").otherwise("curated")
-MIXTURE_LEVELS = [DOMAIN, F.col("lang"), F.col("source")]
 MIXTURE_WEIGHTS = [{"crawled": 0.6, "curated": 0.4}, {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}, {}]
-# About four bytes make a token.
-ESTIMATED_TOKENS = F.ceil(F.octet_length("text") / 4)
 END_ID = 2
 
 
@@ -36,6 +31,17 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def mix_documents(documents: DataFrame) -> DataFrame:
+    """Documents in the target mixture of domains, languages and sources.
+
+    The tables name no domain. Sources numbered below ten are taken as crawled pages, all others as curated text. A token
+    is taken to have four bytes.
+    """
+    number = F.regexp_extract("source", r"(\d+)$", 1).try_cast("int")
+    levels = [F.when(number < 10, "crawled").otherwise("curated"), F.col("lang"), F.col("source")]
+    return mix_sources(documents, levels, MIXTURE_WEIGHTS, F.ceil(F.octet_length("text") / 4))
+
+
 def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -97,7 +103,7 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Documents of the target mixture with their group, size and number of epochs."""
     documents = read(spark, folder, "documents").select("doc_id", "text", "lang", "source")
     value = F.col("mixture")
-    return (mix_sources(documents, MIXTURE_LEVELS, MIXTURE_WEIGHTS, ESTIMATED_TOKENS)
+    return (mix_documents(documents)
             .select("doc_id", value["level_0"].alias("domain"), value["level_1"].alias("lang"),
                     value["level_2"].alias("source"), value["tokens"].alias("tokens"),
                     value["copies"].alias("copies")))
