@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from encore.llm.decontamination import drop_contaminated
 from encore.llm.jaccard_join import drop_near_duplicates
-from encore.llm.mixture import mix_sources, repeat_copies
-from encore.llm.queries import (END_ID, ESTIMATED_TOKENS, MIXTURE_LEVELS, MIXTURE_WEIGHTS, read, tokenizer_file)
+from encore.llm.mixture import repeat_copies
+from encore.llm.queries import END_ID, mix_documents, read, tokenizer_file
 from encore.llm.repetition import drop_repetitive
 from encore.llm.token_files import read_token_digests, write_token_files
 from encore.session import new_workspace, ship_package
@@ -36,7 +36,7 @@ def keep_uncontaminated(spark: SparkSession, documents: DataFrame, folder: str)
 
 def mix(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Documents in the target mixture, once for every epoch that holds them."""
-    return repeat_copies(mix_sources(documents, MIXTURE_LEVELS, MIXTURE_WEIGHTS, ESTIMATED_TOKENS))
+    return repeat_copies(mix_documents(documents))
 
 
 def encode(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
