@@ -23,6 +23,9 @@ from encore.plans import monitoring as mo
 from encore.plans import orders as od
 from encore.plans import reports as rp
 from encore.plans import scoring as sc
+from encore.plans.backtest import backtest, backtest_report
+from encore.plans.deletions import run_deletions
+from encore.plans.drift import input_drift
 from encore.plans.pipeline import Warehouse, run_full_pipeline, write_table
 from encore.session import apply_settings, new_workspace
 from encore.sources.tables import CLEAN_ORDER_COLUMNS, read_table, read_tables
@@ -34,6 +37,8 @@ EXPORT_TAKEN_AT = dt.datetime(2023, 1, 1, tzinfo=UTC)
 FEED_COMPLETE_AT = dt.datetime(2023, 3, 1, tzinfo=UTC)
 DEFAULT_MARK = dt.datetime(2022, 12, 1, tzinfo=UTC)
 DEFAULT_AS_OF = dt.datetime(2023, 2, 1, tzinfo=UTC)
+# First orders before this time are what later months' model inputs are compared with.
+DRIFT_BASELINE_END = dt.datetime(2022, 7, 1, tzinfo=UTC)
 DEFAULT_CONSUMED_THROUGH = dt.datetime(2023, 2, 15, tzinfo=UTC)
 
 log = logging.getLogger("encore")
@@ -102,6 +107,12 @@ def repeat_labels_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
     return fe.repeat_labels_as_coded(c, o)
 
 
+def repeat_within_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeat label within 180 days, for persons observed that long when the export was taken."""
+    c, o = _tables(spark, data_dir, "customers", "order_headers")
+    return fe.repeat_within_horizon(c, o, EXPORT_TAKEN_AT)
+
+
 def days_to_second_order(spark: SparkSession, data_dir: str) -> DataFrame:
     c, o = _tables(spark, data_dir, "customers", "order_headers")
     return fe.days_to_second_order(c, o)
@@ -165,6 +176,25 @@ def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return md.top_features(md.feature_importance(spark, trained))
 
 
+def model_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance of each new month's model inputs from those of the earlier first orders."""
+    return input_drift(_features(spark, data_dir), DRIFT_BASELINE_END)
+
+
+def model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each quarter's new customers with a model of what was known when the quarter began."""
+    c, o = _tables(spark, data_dir, "customers", "order_headers")
+    ws = Warehouse(new_workspace(spark, "backtest"))
+    features = write_table(_features(spark, data_dir).drop("first_order_date", "is_repeat"), ws.features)
+    labels = fe.repeat_within_horizon(c, o, EXPORT_TAKEN_AT)
+    labelled = write_table(labels.join(features, "customer_unique_id"), f"{ws.root}/labelled")
+    scores = backtest(labelled, f"{ws.root}/quarters")
+    report = write_table(backtest_report(scores), f"{ws.root}/report")
+    for row in report.orderBy("quarter_start").collect():
+        log.info("backtest %s: %d persons, repeat rate %.4f, area under ROC %s", *row)
+    return scores
+
+
 def sql_function_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored model as ``predict_repeat`` and score every feature row in SQL."""
     ws, feats, trained = _trained(spark, data_dir)
@@ -209,7 +239,8 @@ def incremental_order_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return ld.read_clean_orders(spark, store).select(*CLEAN_ORDER_COLUMNS)
 
 
-def _upserted_store(spark: SparkSession, data_dir: str) -> ld.OrderStore:
+def upserted_store(spark: SparkSession, data_dir: str) -> ld.OrderStore:
+    """A new warehouse after the initial load and one merge of the whole feed."""
     store, feed = _initial_store(spark, data_dir)
     ld.run_order_load(spark, store, feed, 1, FEED_COMPLETE_AT, rule="feed", use_mark=False)
     return store
@@ -217,13 +248,13 @@ def _upserted_store(spark: SparkSession, data_dir: str) -> ld.OrderStore:
 
 def order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Initial load, then the whole feed merged with no mark."""
-    store = _upserted_store(spark, data_dir)
+    store = upserted_store(spark, data_dir)
     return ld.read_clean_orders(spark, store).select(*CLEAN_ORDER_COLUMNS)
 
 
 def order_change_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change rows the whole-feed merge appended to the change table."""
-    store = _upserted_store(spark, data_dir)
+    store = upserted_store(spark, data_dir)
     return ld.read_changes(spark, store).where(F.col("batch_id") == 1)
 
 
@@ -239,6 +270,21 @@ def daily_incremental_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return ld.read_clean_orders(spark, store).select(*CLEAN_ORDER_COLUMNS)
 
 
+def load_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that the daily marked loads leave missing or out of date."""
+    loaded = ld.read_clean_orders(spark, _replayed_store(spark, data_dir))
+    o, u = _tables(spark, data_dir, "order_headers", "order_updates")
+    return od.load_gaps(loaded, od.order_upsert(o, u))
+
+
+def orders_after_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged orders after the source's deletion notices are carried into the table."""
+    store = upserted_store(spark, data_dir)
+    notices, feed = _tables(spark, data_dir, "order_deletions", "order_updates")
+    run_deletions(spark, store, notices, feed, 2, FEED_COMPLETE_AT)
+    return ld.read_clean_orders(spark, store).select(*CLEAN_ORDER_COLUMNS)
+
+
 def load_state_table(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _replayed_store(spark, data_dir)
     return ld.read_state(spark, store)

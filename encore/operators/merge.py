@@ -134,8 +134,8 @@ def _combine(joined: DataFrame, cols: list[str], versioned: bool) -> DataFrame:
 
 
 def change_rows(merged: DataFrame, batch_id: int, changed_at) -> DataFrame:
-    """Inserts and real updates of a merge, stamped with the batch and time."""
-    return (merged.where(F.col("change_type").isin("insert", "update"))
+    """Inserts, real updates and deletions of a batch, stamped with the batch and time."""
+    return (merged.where(F.col("change_type").isin("insert", "update", "delete"))
             .select(*CLEAN_ORDER_COLUMNS,
                     F.lit(batch_id).cast("long").alias("batch_id"),
                     F.lit(changed_at).cast("timestamp").alias("changed_at"),

@@ -21,6 +21,8 @@ split the hot keys.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,7 @@ from encore.operators.skew import count_later_points, lookup_join
 
 TS = "order_purchase_timestamp"
 DELIVERED_AT = "order_delivered_customer_date"
+HORIZON_DAYS = 180
 
 FEATURE_COLUMNS = [
     "customer_unique_id",
@@ -222,6 +225,22 @@ def days_to_second_order(customers: DataFrame, orders: DataFrame) -> DataFrame:
                          delivery_days("first_purchase", "second_purchase").alias("days"))
 
 
+def repeat_within_horizon(customers: DataFrame, orders: DataFrame, observed_until: dt.datetime,
+                          horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    """Whether each person ordered again within the horizon after the first delivered order.
+
+    Only persons whose horizon ended by ``observed_until`` have a row, so recent customers do not count as
+    non-repeaters for lack of time.
+    """
+    horizon = F.make_dt_interval(F.lit(horizon_days))
+    first = person_first_orders(customers, orders).select("customer_unique_id", F.col(TS).alias("first_order_date"))
+    closed = first.where(F.col("first_order_date") + horizon <= F.lit(observed_until).cast("timestamp"))
+    second = _later_delivered(customers, orders).groupBy("customer_unique_id").agg(F.min(TS).alias("second"))
+    in_time = F.col("second") <= F.col("first_order_date") + horizon
+    return closed.join(second, "customer_unique_id", "left").select(
+        "customer_unique_id", "first_order_date", F.when(in_time, F.lit(1)).otherwise(F.lit(0)).alias("is_repeat"))
+
+
 # ------------------------------------------------------- as-coded reading
 
 def account_anchors(customers: DataFrame, orders: DataFrame,

@@ -145,6 +145,13 @@ def read_clean_orders(spark: SparkSession, store: OrderStore) -> DataFrame:
     return spark.read.schema(store.schema).parquet(store.clean_orders).select(*store.columns)
 
 
+def read_versions(spark: SparkSession, store: OrderStore) -> DataFrame:
+    """Per order of a versioned store, the time and id of the change that its row reflects."""
+    changed_at, change_id = VERSION_COLUMNS
+    return read_clean_orders(spark, store).select(
+        "order_id", "order_status", F.col(changed_at).alias("version_at"), F.col(change_id).alias("version_id"))
+
+
 def read_log(spark: SparkSession, store: OrderStore) -> DataFrame | None:
     """The load log, or None before the first run."""
     if not storage.has_data(spark, store.load_log):
@@ -207,7 +214,7 @@ def current_mark(spark: SparkSession, store: OrderStore,
     return state.any_runs, state.mark
 
 
-def _partition_filter(parts: list[tuple]) -> F.Column:
+def partition_filter(parts: list[tuple]) -> F.Column:
     cond = F.lit(False)
     for year, month in parts:
         cond = cond | (F.col("order_year").eqNullSafe(F.lit(year).cast("int"))
@@ -260,7 +267,7 @@ def run_order_load(spark: SparkSession, store: OrderStore, source: DataFrame, ba
     rows_read = int(stats["rows"])
     if rows_read == 0:
         result = LoadResult(batch_id, 0, 0, 0, 0, mark)
-        _commit_log(spark, store, pipeline, run_at, result, history, step)
+        commit_log(spark, store, pipeline, run_at, result, history, step)
         storage.remove(spark, staging)
         return result
 
@@ -284,7 +291,7 @@ def run_order_load(spark: SparkSession, store: OrderStore, source: DataFrame, ba
         winners = spark.read.schema(store.schema).parquet(winners_path)
         step("merge")
         merged, months, counts = _merge_touched(spark, store, winners)
-        _spread_over_files(merged, months).write.mode("overwrite").parquet(merged_path)
+        spread_over_files(merged, months).write.mode("overwrite").parquet(merged_path)
     merged = spark.read.parquet(merged_path)
     if counts is None:
         row = merged.agg(
@@ -294,22 +301,37 @@ def run_order_load(spark: SparkSession, store: OrderStore, source: DataFrame, ba
         counts = (int(row["ins"]), int(row["upd"]))
 
     step("overwrite")
-    (merged.select(*store.columns)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITIONS).parquet(store.clean_orders))
+    write_months(merged.select(*store.columns), store)
 
     step("changes")
-    changes = change_rows(merged, batch_id, micros_lit(to_micros(run_at))).drop("batch_id")
-    changes.write.mode("overwrite").parquet(
-        f"{store.order_changes}/pipeline_name={pipeline}/batch_id={batch_id}")
+    write_changes(merged, store, pipeline, batch_id, run_at)
 
     result = LoadResult(batch_id, rows_read, int(stats["rejected"]), counts[0], counts[1], new_mark)
-    _commit_log(spark, store, pipeline, run_at, result, history, step)
+    commit_log(spark, store, pipeline, run_at, result, history, step)
     storage.remove(spark, staging)
     return result
 
 
-def _spread_over_files(merged: DataFrame, touched: int) -> DataFrame:
+def write_changes(merged: DataFrame, store: OrderStore, pipeline: str, batch_id: int, run_at: dt.datetime) -> None:
+    """Record a batch's change rows, in place of those that a stopped attempt left."""
+    changes = change_rows(merged, batch_id, micros_lit(to_micros(run_at))).drop("batch_id")
+    changes.write.mode("overwrite").parquet(
+        f"{store.order_changes}/pipeline_name={pipeline}/batch_id={batch_id}")
+
+
+def write_months(rows: DataFrame, store: OrderStore) -> None:
+    """Replace the months of the cleaned orders that ``rows`` holds; other months stay."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*PARTITIONS).parquet(store.clean_orders))
+
+
+def month_path(store: OrderStore, year: int | None, month: int | None) -> str:
+    """The folder of one month of the cleaned orders."""
+    values = ["__HIVE_DEFAULT_PARTITION__" if v is None else v for v in (year, month)]
+    return "/".join([store.clean_orders, *(f"{c}={v}" for c, v in zip(PARTITIONS, values))])
+
+
+def spread_over_files(merged: DataFrame, touched: int) -> DataFrame:
     """Shuffle merged rows by partition, each partition split over a few hash salts.
 
     Every touched month is then written by several tasks in parallel, and
@@ -339,11 +361,11 @@ def _merge_touched(spark: SparkSession, store: OrderStore, winners: DataFrame):
                .collect())
     parts = [(r["order_year"], r["order_month"]) for r in touched]
     counts = (sum(int(r["ins"]) for r in touched), sum(int(r["upd"]) for r in touched))
-    merged = merge_orders(target.where(_partition_filter(parts)), winners, versioned=store.versioned)
+    merged = merge_orders(target.where(partition_filter(parts)), winners, versioned=store.versioned)
     return merged, len(parts), counts
 
 
-def _commit_log(spark: SparkSession, store: OrderStore, pipeline: str, run_at: dt.datetime,
+def commit_log(spark: SparkSession, store: OrderStore, pipeline: str, run_at: dt.datetime,
                 result: LoadResult, history: PipelineLog, step: Callable[[str], None]) -> None:
     step("log")
     record = spark.range(1).select(

@@ -84,8 +84,12 @@ class TrainedModel:
 
 def training_rows(features: DataFrame, seed: int = SEED) -> DataFrame:
     """Rows of training persons, laid out deterministically for fitting."""
-    rows = features.where(~holdout_flag(seed=seed)).select(
-        "customer_unique_id", *MODEL_INPUTS, F.col(LABEL).cast("double").alias("_label"))
+    return fitting_rows(features.where(~holdout_flag(seed=seed)))
+
+
+def fitting_rows(features: DataFrame) -> DataFrame:
+    """Inputs and label of all given persons, laid out deterministically for fitting."""
+    rows = features.select("customer_unique_id", *MODEL_INPUTS, F.col(LABEL).cast("double").alias("_label"))
     spark = features.sparkSession
     partitions = int(spark.conf.get(PARTITIONS_SETTING, None) or spark.sparkContext.defaultParallelism)
     return rows.repartition(partitions, "customer_unique_id") \

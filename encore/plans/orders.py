@@ -55,6 +55,18 @@ def order_state_as_of(headers: DataFrame, feed: DataFrame, as_of: dt.datetime) -
 
 # --------------------------------------------------------------- checks
 
+def load_gaps(loaded: DataFrame, current: DataFrame) -> DataFrame:
+    """Orders of ``current`` that ``loaded`` lacks (missing) or holds with another status or time (stale)."""
+    compared = ["order_status", TS, "order_delivered_customer_date"]
+    held = loaded.select("order_id", F.struct(*compared).alias("held"))
+    now = current.select("order_id", F.struct(*compared).alias("now"))
+    gap = F.when(F.col("held").isNull(), F.lit("missing")).when(~F.col("held").eqNullSafe(F.col("now")), F.lit("stale"))
+    return (now.join(held, "order_id", "left").withColumn("gap", gap).where(F.col("gap").isNotNull())
+            .select("order_id", "gap", F.col("held.order_status").alias("loaded_status"),
+                    F.col("now.order_status").alias("current_status")))
+
+
+
 def order_row_validation(orders: DataFrame) -> DataFrame:
     """One row per failing order row and failed check, with the reason."""
     checks = F.array(

@@ -76,6 +76,12 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("landed_at", TS),
         ]
     ),
+    "order_deletions": T.StructType([
+        T.StructField("deletion_id", L),
+        T.StructField("order_id", S),
+        T.StructField("deleted_at", TS),
+        T.StructField("landed_at", TS),
+    ]),
 }
 
 CLEAN_ORDER_SCHEMA = T.StructType(_ORDER_FIELDS + [

@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from encore.jobs import upserted_store
 from encore.plans import loading as ld
 from encore.plans import storage
 from encore.session import apply_settings, new_workspace
 from encore.sources.tables import CLEAN_ORDER_COLUMNS, read_table, table_path
 from encore.streaming import feed as fd
 from encore.streaming import monitors as mn
+from encore.streaming.order_changes import read_delivered, start_change_delivery
 from encore.streaming.order_load import run_backfill
 
 ALERT_NAME = "high_cancellation_alert"
@@ -50,7 +52,7 @@ def _finish(query: StreamingQuery) -> None:
 
 # ------------------------------------------------------------- order load
 
-def streaming_order_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def _streamed_store(spark: SparkSession, data_dir: str) -> ld.OrderStore:
     """Initial load, then the change feed read as a stream and merged per micro-batch."""
     apply_settings(spark)
     store = ld.OrderStore(new_workspace(spark, "stream_orders"), versioned=True)
@@ -58,7 +60,25 @@ def streaming_order_load(spark: SparkSession, data_dir: str) -> DataFrame:
                           dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc), pipeline="order_stream")
     feed = fd.feed_stream(spark, table_path(data_dir, "order_updates"))
     run_backfill(spark, store, feed, f"{store.root}/_checkpoints/order_load")
-    return ld.read_clean_orders(spark, store).select(*CLEAN_ORDER_COLUMNS)
+    return store
+
+
+def streaming_order_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned orders after the stream has merged the whole change feed."""
+    return ld.read_clean_orders(spark, _streamed_store(spark, data_dir)).select(*CLEAN_ORDER_COLUMNS)
+
+
+def stream_load_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change that each cleaned order reflects, as the streaming load stored it; NULL for untouched orders."""
+    return ld.read_versions(spark, _streamed_store(spark, data_dir))
+
+
+def order_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every insert and update of the cleaned orders, delivered once by a stream over the change table."""
+    store = upserted_store(spark, data_dir)
+    delivered = f"{store.root}/delivered_changes"
+    _finish(start_change_delivery(spark, store, delivered, f"{store.root}/_checkpoints/changes", available_now=True))
+    return read_delivered(spark, delivered)
 
 
 # ------------------------------------------------------------ cancellations

@@ -25,11 +25,10 @@ def test_merge_reads_only_touched_partitions(spark, workdir):
     ld.run_order_load(spark, store, export, 0, dt.datetime(2018, 6, 1, tzinfo=UTC), rule="export")
     # A made-up change to the February order only.
     feed = b.updates(spark, [(1, "o2", "c2", "delivered", "2018-02-05", "2018-02-09", "2018-02-09")])
-    merged, parts, counts = ld._merge_touched(spark, store, clean_feed(feed), small=True)
-    assert parts == [(2018, 2)] and counts == (0, 1)
+    merged, parts, counts = ld._merge_touched(spark, store, clean_feed(feed))
+    assert parts == 1 and counts == (0, 1)
     plan = formatted(merged)
     assert "PartitionFilters: [" in plan and "order_month" in plan.split("PartitionFilters: [", 1)[1]
-    assert "BroadcastHashJoin" in plan
 
 
 def test_feature_scan_pushes_filters_and_prunes_columns(spark):

@@ -53,6 +53,13 @@ def test_streaming_load_matches_batch_merge_after_restart(spark, sf0001, workdir
     want = sorted(tuple(r) for r in batch.select(*VERSIONED).collect())
     assert got == want
 
+    versions = {}
+    for r in read_table(spark, sf0001, "order_updates").where("customer_id IS NOT NULL").collect():
+        versions[r["order_id"]] = max(versions.get(r["order_id"], (r["updated_at"], 0)), (r["updated_at"], r["update_id"]))
+    stored = ld.read_versions(spark, store).collect()
+    assert {r["order_id"]: (r["version_at"], r["version_id"]) for r in stored} == \
+        {row[0]: versions.get(row[0], (None, None)) for row in want}
+
 
 def _backfill(spark, data_dir, workdir, start):
     heartbeat = f"{workdir}/heartbeat"
