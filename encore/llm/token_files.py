@@ -33,7 +33,7 @@ COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = 60 // COUNTS
 WIDEST = (1 << 60) - 1
 
-CACHED_PIECES = 400_000
+CACHED_PIECES = 300_000
 # A run of white space and what follows it, up to the next white space.
 PIECE = re.compile(r"\s*\S+|\s+")
 # White space that regular expression engines disagree on, and the start of a special token.
