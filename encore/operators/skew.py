@@ -17,7 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -93,43 +93,35 @@ def lookup_join(fact: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "
 
 
 def count_later_points(points: DataFrame, marks: DataFrame, key: Sequence[str],
-                       ts: str, mark_id: Sequence[str], salt_by: Sequence[str]) -> DataFrame:
+                       ts: str, mark_id: Sequence[str], span: Column) -> DataFrame:
     """For every mark, the number of points of the same key with a strictly later ``ts``.
 
     ``points`` and ``marks`` both carry ``key`` and ``ts``; marks are
-    identified by ``mark_id``. Each is counted as it appears. A key hot in
-    points or marks is split over a grid of salts: every point is copied to
-    each mark salt and every mark to each point salt. Each window task then
-    holds 1/S of that key's points and marks, and no pair is ever formed.
+    identified by ``mark_id``. Each is counted as it appears. ``span`` cuts
+    time into spans, such as the hour of ``ts``, and must not fall as ``ts``
+    rises. A mark's count is that of the later points in its own span plus
+    the totals of all later spans. Points reach a span as one count for each
+    time, so a hot key is spread over its spans and no row is copied.
+    A missing ``ts`` is earlier than any other.
     Returns ``mark_id`` columns plus ``later``.
     """
     key = list(key)
     mark_id = list(mark_id)
-    p = points.select(*key, F.col(ts).alias("_ts"),
-                      F.xxhash64(*salt_by).alias("_h"), F.lit(1).alias("_w"),
-                      *[F.lit(None).cast(marks.schema[c].dataType).alias(c) for c in mark_id])
-    m = marks.select(*key, F.col(ts).alias("_ts"), F.xxhash64(*mark_id).alias("_h"),
-                     F.lit(0).alias("_w"), *[F.col(c) for c in mark_id])
-    both = p.unionByName(m)
-    hot = hot_keys(both, key)
-    if hot is None:
-        both = both.withColumn("_sp", F.lit(0)).withColumn("_sm", F.lit(0))
-    else:
-        tagged = both.join(F.broadcast(hot), key, "left").withColumn(
-            "_n", F.coalesce(F.col("_salts"), F.lit(1))).drop("_salts")
-        own = F.pmod(F.col("_h"), F.col("_n")).cast("int")
-        spread = F.explode(F.sequence(F.lit(0), F.col("_n") - 1))
-        is_point = F.col("_w") == 1
-        both = (tagged
-                .withColumn("_own", own)
-                .withColumn("_other", spread)
-                .withColumn("_sp", F.when(is_point, F.col("_own")).otherwise(F.col("_other")))
-                .withColumn("_sm", F.when(is_point, F.col("_other")).otherwise(F.col("_own")))
-                .drop("_own", "_other", "_n"))
+    placed = [*key, F.col(ts).alias("_ts"), span.alias("_span")]
+    counts = points.select(*placed).groupBy(*key, "_span", "_ts").agg(F.count(F.lit(1)).alias("_n"))
+    both = counts.unionByName(marks.select(*placed, F.lit(0).cast("long").alias("_n"), *mark_id),
+                              allowMissingColumns=True)
     # Latest first; at equal times marks come before points, so only points
     # strictly later than a mark precede it.
-    w = (Window.partitionBy(*key, "_sp", "_sm")
-         .orderBy(F.desc("_ts"), F.asc("_w"))
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    counted = both.withColumn("_later", F.sum("_w").over(w)).where(F.col("_w") == 0)
-    return counted.groupBy(*mark_id).agg(F.sum("_later").cast("long").alias("later"))
+    within = (Window.partitionBy(*key, "_span").orderBy(F.desc("_ts"), F.asc("_n"))
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    counted = both.withColumn("_within", F.sum("_n").over(within)).where(F.col("_n") == 0)
+
+    place = {c: f"_of_{c}" for c in [*key, "_span"]}
+    totals = both.groupBy(*[F.col(c).alias(name) for c, name in place.items()]).agg(F.sum("_n").alias("_total"))
+    after = (Window.partitionBy(*[place[c] for c in key]).orderBy(F.desc(place["_span"]))
+             .rowsBetween(Window.unboundedPreceding, -1))
+    totals = totals.select(*place.values(), F.coalesce(F.sum("_total").over(after), F.lit(0)).alias("_after"))
+    same = [F.col(c).eqNullSafe(F.col(name)) for c, name in place.items()]
+    return counted.join(totals, same).groupBy(*mark_id).agg(
+        F.sum(F.col("_within") + F.col("_after")).alias("later"))

@@ -268,11 +268,11 @@ def repeat_pairs(customers: DataFrame, orders: DataFrame,
     """
     anchors = account_anchors(customers, orders, require_order_id=anchors_require_order_id)
     rows = person_rows if person_rows is not None else _person_rows(customers, orders)
-    points = rows.select("customer_unique_id", "order_id", TS)
+    points = rows.select("customer_unique_id", TS)
     marks = anchors.select("customer_unique_id", "customer_id",
                            F.col("first_order_date").alias(TS))
     later = count_later_points(points, marks, ["customer_unique_id"], TS,
-                               mark_id=["customer_id"], salt_by=["order_id"])
+                               mark_id=["customer_id"], span=F.date_trunc("hour", TS))
     per_anchor = marks.select("customer_unique_id", "customer_id").join(later, "customer_id", "left")
     return per_anchor.groupBy("customer_unique_id").agg(
         F.coalesce(F.sum("later"), F.lit(0)).cast("long").alias("pairs"))

@@ -57,10 +57,26 @@ def test_count_later_points_brute_force(spark):
     marks = [(f"m{i}", "hot" if i % 3 == 0 else f"k{i % 7}", rnd.randrange(50)) for i in range(300)]
     p = spark.createDataFrame(points, "pid string, key string, t int")
     m = spark.createDataFrame(marks, "mid string, key string, t int")
-    got = {r["mid"]: r["later"] for r in
-           count_later_points(p, m, ["key"], "t", ["mid"], ["pid"]).collect()}
     want = {mid: sum(1 for _, pk, pt in points if pk == key and pt > t) for mid, key, t in marks}
-    assert got == want
+    for width in (1, 7, 100):
+        later = count_later_points(p, m, ["key"], "t", ["mid"], F.floor(F.col("t") / width))
+        assert {r["mid"]: r["later"] for r in later.collect()} == want
+
+
+def test_count_later_points_with_missing_values(spark):
+    p = spark.createDataFrame([("a", 1), ("a", 5), ("a", None), (None, 9)], "key string, t int")
+    m = spark.createDataFrame([("m0", "a", None), ("m1", "a", 1), ("m2", None, 3), ("m3", "b", 0)],
+                              "mid string, key string, t int")
+    later = count_later_points(p, m, ["key"], "t", ["mid"], F.floor(F.col("t") / 2))
+    assert {r["mid"]: r["later"] for r in later.collect()} == {"m0": 2, "m1": 1, "m2": 1, "m3": 0}
+
+
+def test_count_later_points_copies_no_row(spark):
+    p = spark.createDataFrame([("hot", i) for i in range(2000)], "key string, t int")
+    m = spark.createDataFrame([("m", "hot", 10)], "mid string, key string, t int")
+    later = count_later_points(p, m, ["key"], "t", ["mid"], F.floor(F.col("t") / 60))
+    assert "Generate" not in later._jdf.queryExecution().toString()
+    assert later.first()["later"] == 1989
 
 
 def test_latest_per_key_nulls_lowest(spark):
