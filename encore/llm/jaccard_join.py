@@ -284,14 +284,15 @@ def verified_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
 
 def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE,
                     percent: int = PERCENT, orders: int = ORDERS) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``class`` of every document.
+    """``doc_id``, ``n_shingles``, ``component_id``, ``class`` and ``component`` of every document.
 
     Words are separated by ASCII white space and compared without regard to the case of A-Z. A document's set holds its
     distinct sequences of ``shingle`` words, or its whole word sequence if that is shorter. Documents are linked when
     the common shingles are at least ``percent`` percent of all shingles of both. ``component_id`` is the smallest
     id that links reach, the document's own included. Null and empty texts, and texts without words, are linked with
     nothing. Repeated rows each get a row. A document without an id keeps a null id and passes on the smallest other id
-    of its component. ``class`` is a hash of the set. Other columns are ignored.
+    of its component. ``class`` is a hash of the set. ``component`` is a hash that tells components apart where ids are
+    missing or repeated; it is null for texts without words. Other columns are ignored.
     """
     spark = documents.sparkSession
     checkpoint_root(spark)
@@ -337,11 +338,11 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
                .join(components.withColumnRenamed("node", "class"), "class", "left")
                .withColumn("component", F.coalesce("component", "class")))
     smallest = classes.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = classes.join(smallest, "component").select("class", "component_id")
+    named = classes.join(smallest, "component").select("class", "component_id", "component")
     linked = described.where("n_shingles > 0").join(named, "class").select("doc_id", "n_shingles", "component_id",
-                                                                                   "class")
+                                                                                   "class", "component")
     alone = described.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"),
-                                                     "class")
+                                                     "class", F.lit(None).cast("long").alias("component"))
     return linked.union(alone)
 
 
@@ -349,11 +350,12 @@ def drop_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str
                          **options: int) -> DataFrame:
     """One document of each near-duplicate component, the one with the smallest id, with its columns unchanged.
 
-    Of repeated rows one stays. Documents without words are linked with nothing and stay, one for each id.
+    Of repeated rows one stays. Documents without words are linked with nothing and stay, one for each id. Components
+    whose documents have no id, or the id of another component, each keep a document too.
     """
     found = near_duplicates(documents, doc_id, text, **options)
-    first = (found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component_id")
-             .agg(F.min("class").alias("_class")).withColumnRenamed("component_id", "_id"))
+    first = (found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component", "component_id")
+             .agg(F.min("class").alias("_class")).select(F.col("component_id").alias("_id"), "_class"))
     shingle = options.get("shingle", SHINGLE)
     column = "shingle_set"
     while column in documents.columns:

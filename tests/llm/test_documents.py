@@ -65,6 +65,15 @@ def test_near_duplicates(documents, rows):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(first.values()))
 
 
+def test_unlike_documents_with_missing_and_equal_ids_stay(spark):
+    rng = random.Random(8)
+    texts = [" ".join(words(rng, 80)) for _ in range(8)]
+    rows = [(None, text) for text in texts[:4]] + [(7, text) for text in texts[4:7]] + [(9, texts[7])]
+    copies = [(None, texts[0]), (8, texts[4] + " more"), (None, texts[7]), (7, texts[5])]
+    kept = drop_near_duplicates(spark.createDataFrame(rows + copies, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(rows, key=str)
+
+
 def test_repeated_bytes(documents, rows):
     seen, want = set(), []
     for doc_id, text, *_ in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] or "")):
