@@ -55,7 +55,8 @@ def shingle_sets(column: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray
         owners.append(short)
         hashes.append(sequence_hashes(words, length)[bounds[short]] if len(short) else np.zeros(0, U64))
     keys = np.unique((np.concatenate(owners).astype(U64) << U64(52)) | (np.concatenate(hashes) >> U64(12)))
-    starts = np.searchsorted(keys, np.arange(len(lengths) + 1).astype(U64) << U64(52))
+    # The end is not searched for: the number of texts itself may not fit into the upper 12 bits.
+    starts = np.append(np.searchsorted(keys, np.arange(len(lengths)).astype(U64) << U64(52)), len(keys))
     return keys & U64((1 << 52) - 1), starts
 
 

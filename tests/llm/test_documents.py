@@ -74,6 +74,13 @@ def test_unlike_documents_with_missing_and_equal_ids_stay(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(rows, key=str)
 
 
+def test_near_duplicates_in_a_partition_of_many_short_texts(spark):
+    rows = [(i, f"short text {i % 4500}") for i in range(5000)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert sorted((r["doc_id"], r["n_shingles"], r["component_id"]) for r in found) == [
+        (i, 1, i % 4500) for i in range(5000)]
+
+
 def test_repeated_bytes(documents, rows):
     seen, want = set(), []
     for doc_id, text, *_ in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] or "")):
