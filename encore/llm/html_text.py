@@ -1,9 +1,10 @@
 """Main text of web pages by scoring the page's tree.
 
 Paragraphs earn points for their length and commas and pass them to their ancestors, less with every level. A
-container's points are discounted by the share of its text inside links. The best container is kept, with those of its
-siblings that look like parts of the same article. Menus, forms, notices, adverts, comments and other parts that never
-hold an article are dropped before.
+container's points are discounted by the share of its text inside links. An article or main element around the best
+container is kept, with those of its siblings that look like parts of the same article. Without such an element
+everything around the best container is kept that does not consist of links. Menus, forms, notices, adverts, comments and
+other parts that never hold an article are dropped before.
 """
 
 from __future__ import annotations
@@ -126,6 +127,23 @@ def _value(node: Node) -> float:
     return node.points * (1 - node.linked / node.chars) if node.chars else 0.0
 
 
+def _few_links(linked: float, chars: float) -> bool:
+    return not linked or linked < 0.25 * chars
+
+
+def _without_link_lists(best: Node) -> Node:
+    """The whole page without the parts beside ``best``, or beside a container of it, that are mostly links."""
+    while best.parent is not None:
+        parent = best.parent
+        parts = [child for child in parent.children if isinstance(child, Node) and not child.dropped]
+        loose = _few_links(parent.linked - sum(part.linked for part in parts),
+                           parent.chars - sum(part.chars for part in parts))
+        parent.children = [child if (loose if isinstance(child, str) else child is best or child.tag in HEADINGS or
+                                     _few_links(child.linked, child.chars)) else " " for child in parent.children]
+        best = parent
+    return best
+
+
 def _blocks(node: Node, out: list[str]) -> None:
     """Append the text of each block below ``node`` in page order."""
     stack: list[Node | str | None] = [node]
@@ -156,9 +174,9 @@ def main_text(html: str) -> str:
     node = best
     while node is not None and node.tag not in ("article", "main"):
         node = node.parent
-    best = node or best
+    best = node or _without_link_lists(best)
     kept = [best]
-    if best.parent is not None and best.tag not in ("main", "body", "html"):
+    if best.parent is not None and best.tag != "main":
         enough = 0.2 * _value(best)
         kept = [child for child in best.parent.children if isinstance(child, Node) and not child.dropped and (
             child is best or child.tag in HEADINGS or child.chars and child.linked < 0.25 * child.chars and (
