@@ -1,13 +1,15 @@
 """Licences of files: notices matched to templates, and inheritance from the nearest licence file above.
 
-A notice is a run of lines about licensing. Notices and templates become sparse TF-IDF vectors of their words, with the
-document frequencies of all notices in the corpus. A notice has the licence of the template with the highest cosine,
-if that is high enough. A file without a notice of its own has the licence of the nearest directory above it that
-holds a licence file.
+A notice is a line about licensing, the paragraph or the comment block around it, or the whole text of a licence file.
+Notices and templates become sparse TF-IDF vectors of their words, with the document frequencies of all notices in the
+corpus. A notice has the licence of the template with the highest cosine, if that is high enough. Templates are common
+one-line notices, the headers that licences recommend, and whole licence texts. An SPDX tag names its licence itself. A
+file without a notice of its own has the licence of the nearest directory above it that holds a licence file.
 """
 
 from __future__ import annotations
 
+import pkgutil
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -15,34 +17,66 @@ from pyspark.sql import functions as F
 
 from encore.session import checkpoint_root
 
-# Notices as their licences recommend or as they are commonly written, by SPDX identifier.
+# Short notices as they are commonly written, by SPDX identifier.
 TEMPLATES: dict[str, list[str]] = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
                    "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except "
-                   "in compliance with the License."],
+                   "in compliance with the License.",
+                   "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except "
+                   "in compliance with the License. You may obtain a copy of the License at"],
     "MIT": ["Released under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files, to deal in the Software without restriction."],
-    "BSD-3-Clause": ["Use of this source code is governed by a BSD-style license.",
-                     "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met."],
+    "BSD-3-Clause": ["Use of this source code is governed by a BSD-style license."],
     "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
                 "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
                 "General Public License as published by the Free Software Foundation, either version 3."],
     "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
+    "LGPL-2.1": ["This library is licensed under the GNU Lesser General Public License, version 2.1."],
     "LGPL-3.0": ["This library is licensed under the GNU Lesser General Public License, version 3."],
     "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3."],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+                "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the "
+                "MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 "
                   "International License."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons "
                      "Attribution-NonCommercial 4.0 International License."],
 }
+# Licences whose whole text is in the folder ``licenses``.
+WHOLE_TEXTS = ("Apache-2.0", "MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0",
+               "MPL-2.0")
+GNU_NAMES = {"GPL": "General", "LGPL": "Lesser General", "AGPL": "Affero General"}
+GNU_HEADER = ("This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} "
+              "Public License as published by the Free Software Foundation, {version}.")
+GNU_VERSIONS = ("either version {0} of the License, or (at your option) any later version", "version {0} of the License",
+                "version {0}")
+SPDX_TAG = (r"(?i:SPDX-License-Identifier):[ \t]*(\(*[A-Za-z0-9][\w.+-]*\)*"
+            r"(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[A-Za-z0-9][\w.+-]*\)*)*)")
 NOTICE = (r"(?i)licen[cs]ed?\b|spdx-license|permission is hereby granted|redistribution and use|free software:|"
           r"public license")
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([.-][^/]*)?$"
 WORD = r"[^a-z0-9.]+|\.+(?![0-9])"
+# Between paragraphs stand lines without letters and digits, between comment blocks empty ones.
+PARAGRAPH_END = r"\n[^\p{L}\p{N}]*\n"
+BLOCK_END = r"\n[ \t\r]*\n"
+
+
+def all_templates() -> dict[str, list[str]]:
+    """Short notices, standard headers and whole texts of every known licence."""
+    found = {name: list(texts) for name, texts in TEMPLATES.items()}
+    for license in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0"):
+        family, number = license.split("-")
+        found[license] += [GNU_HEADER.format(work=work, name=GNU_NAMES[family],
+                                             version=version.format(number.removesuffix(".0")))
+                           for work in ("program", "library") for version in GNU_VERSIONS]
+    for license in WHOLE_TEXTS:
+        text = pkgutil.get_data("encore.llm", f"licenses/{license}.txt").decode()
+        found.setdefault(license, []).append(text)
+        if license.startswith(("MIT", "BSD")):
+            found[license].append(text.split("\n\n")[0])
+    return found
 
 
 def _terms(notices: DataFrame, text: str) -> DataFrame:
@@ -52,17 +86,19 @@ def _terms(notices: DataFrame, text: str) -> DataFrame:
     return notices.select(*keys, words).where("term != ''").groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
-def match_templates(notices: DataFrame, templates: Mapping[str, list[str]] = TEMPLATES,
+def match_templates(notices: DataFrame, templates: Mapping[str, list[str]] | None = None,
                     least: float = 0.6) -> DataFrame:
     """``notice``, ``license`` and ``similarity`` for each distinct notice that is close enough to a template.
 
-    ``notices`` has the distinct texts in ``notice`` and their number of occurrences in ``files``.
+    ``notices`` has a key of each distinct text in ``notice``, the text in ``text`` and its number of occurrences in
+    ``files``. Without ``templates`` all known ones are used.
     """
+    templates = all_templates() if templates is None else templates
     spark = notices.sparkSession
     known = spark.createDataFrame([(name, i, text) for name, texts in templates.items()
                                    for i, text in enumerate(texts)], "license string, variant int, notice string")
     known = _terms(known, "notice")
-    seen = _terms(notices.select("notice", "files", F.col("notice").alias("text")), "text")
+    seen = _terms(notices.select("notice", "files", "text"), "text")
     total = notices.agg(F.sum("files").alias("total"))
     frequency = (seen.groupBy("term").agg(F.sum("files").alias("df"))
                  .join(known.select("term").distinct(), "term", "full")
@@ -76,7 +112,7 @@ def match_templates(notices: DataFrame, templates: Mapping[str, list[str]] = TEM
         return weighted.join(norm, keys).select(*keys, "term", (F.col("w") / F.col("norm")).alias("w"))
 
     left = vectors(seen, ["notice"])
-    # The templates are a fixed list of a few hundred words.
+    # The templates are a fixed list of a few thousand words.
     right = F.broadcast(vectors(known, ["license", "variant"]).withColumnRenamed("w", "v"))
     scores = (left.join(right, "term").groupBy("notice", "license", "variant")
               .agg(F.sum(F.col("w") * F.col("v")).alias("similarity")))
@@ -98,13 +134,23 @@ def scan_licenses(files: DataFrame, path: str = "path", text: str = "text", leas
     """
     checkpoint_root(files.sparkSession)
     location = F.coalesce(F.col(path), F.lit(""))
-    lines = F.filter(F.split(F.coalesce(F.col(text), F.lit("")), "\n"), lambda line: line.rlike(NOTICE))
-    own = files.select(F.col(path).alias("path"), location.alias("_at"),
-                       F.when(F.col(text).rlike(NOTICE), F.array_distinct(lines)).alias("_lines")).checkpoint()
-    notices = (own.where(F.col("_lines").isNotNull()).select("_at", F.explode("_lines").alias("notice")))
-    matched = match_templates(notices.groupBy("notice").agg(F.count(F.lit(1)).alias("files")), least=least)
+    # A tag counts as written; the other notices are compared without it.
+    tags = F.array_distinct(F.regexp_extract_all(F.col(text), F.lit(SPDX_TAG), F.lit(1)))
+    rest = F.regexp_replace(F.col(text), SPDX_TAG, "")
+    whole = F.when(location.rlike(LICENSE_FILE), F.array(rest)).otherwise(F.array().cast("array<string>"))
+    parts = F.concat(F.split(rest, "\n"), F.split(rest, PARAGRAPH_END), F.split(rest, BLOCK_END), whole)
+    parts = F.array_distinct(F.filter(parts, lambda part: part.rlike(NOTICE)))
+    about = F.col(text).rlike(NOTICE)
+    own = files.select(F.col(path).alias("path"), location.alias("_at"), F.when(about, parts).alias("_parts"),
+                       F.when(about, tags).alias("_tags")).checkpoint()
+    notices = own.select("_at", F.explode("_parts").alias("text")).withColumn("notice", F.md5("text"))
+    matched = match_templates(notices.groupBy("notice", "text").agg(F.count(F.lit(1)).alias("files")), least=least)
+    tagged = own.select("_at", F.explode("_tags").alias("tag")).select(
+        "_at", F.lit(1.0).alias("similarity"),
+        F.regexp_replace("tag", r"-only\b|-or-later\b|\+", "").alias("license"))
     best = F.max(F.struct("similarity", "license")).alias("own")
-    found = notices.join(matched, "notice").groupBy("_at").agg(best)
+    found = (notices.select("_at", "notice").join(matched, "notice").select("_at", "similarity", "license")
+             .union(tagged).groupBy("_at").agg(best))
     folder = F.regexp_replace("_at", "/?[^/]*$", "")
     holders = (found.where(F.col("_at").rlike(LICENSE_FILE)).groupBy(folder.alias("_folder"))
                .agg(F.max("own").alias("given")))
