@@ -46,6 +46,9 @@ class BenchmarkSuffixes:
         data, offsets = utf8_bytes(texts)
         _, _, self.words, bounds = word_hashes(data, offsets, LETTERS_DIGITS, lower=True)
         self.ids = np.array(ids, object)
+        # Rows that repeat an id count as one item.
+        _, first, same = np.unique(np.array(ids, object), return_index=True, return_inverse=True)
+        self.same = first[same]
         lengths = np.diff(bounds)
         item = np.repeat(np.arange(len(ids)), lengths)
         start = np.arange(len(self.words))
@@ -139,7 +142,7 @@ def _scan(column: pa.Array, bench: BenchmarkSuffixes) -> pa.Array:
     count = len(column)
     run_text = np.searchsorted(bounds, first, "right") - 1
     text = np.searchsorted(bounds, place, "right") - 1
-    found = np.unique(text * (len(bench.ids) + 1) + item)
+    found = np.unique(text * (len(bench.ids) + 1) + bench.same[item])
     owner, item = found // (len(bench.ids) + 1), found % (len(bench.ids) + 1)
     longest = np.zeros(count, np.int64)
     np.maximum.at(longest, text, length)

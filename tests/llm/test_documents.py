@@ -134,7 +134,7 @@ def test_benchmark_passages(spark, documents, rows, index_bytes):
                     names.add(str(item))
         value = row["contamination"]
         places = {i for a, b in zip(value["starts"], value["ends"], strict=True) for i in range(a, b)}
-        assert (value["n_words"], places, set(value["items"])) == (len(text), hit, names)
+        assert (value["n_words"], places, sorted(value["items"])) == (len(text), hit, sorted(names))
     clean = drop_contaminated(documents, benchmark)
     assert clean.columns == documents.columns
     assert clean.count() == sum(not row["contamination"]["items"] for row in found)
