@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from encore.llm.decontamination import find_benchmark_passages
 from encore.llm.html_text import extract_main_text
 from encore.llm.jaccard_join import near_duplicates
+from encore.llm.lexical_search import rank_documents
 from encore.llm.line_dedup import repeated_lines
 from encore.llm.mixture import mix_sources
+from encore.llm.quality_classifier import score_quality, train_quality
 from encore.llm.repeated_bytes import remove_repeated_bytes
 from encore.llm.repetition import measure_repetition
 from encore.llm.secret_scan import labelled_findings, scan_secrets, train_on_findings
@@ -123,3 +125,21 @@ def lines_seen_before(spark: SparkSession, folder: str) -> DataFrame:
     """Number of lines of every document, and those that repeat an earlier line exactly or nearly."""
     found = repeated_lines(read(spark, folder, "documents"))
     return found.select("doc_id", "n_lines", F.size("repeated").alias("n_repeated"), "repeated")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that rank highest for the words of every benchmark item."""
+    return rank_documents(read(spark, folder, "documents").select("doc_id", "text"), read(spark, folder, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of good quality for every document.
+
+    A fifth of the documents, chosen by the checksum of their id, is held out: its labels are not learned from. Documents
+    below 0.3 are predicted to be poor. The low limit keeps documents that the model is unsure about.
+    """
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = train_quality(documents, read(spark, folder, "labels").where(~held_out))
+    return score_quality(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
