@@ -40,6 +40,13 @@ EXPORT_ORDER = [
 # Tie-breaking order of the change feed: latest change, then greatest id.
 FEED_ORDER = ["updated_at", "update_id"]
 
+# What a change row keeps of the order as it was before, so that a consumer can take back what it counted.
+PREVIOUS_COLUMNS = {
+    "previous_status": "order_status",
+    "previous_purchase_timestamp": "order_purchase_timestamp",
+    "previous_delivered_customer_date": "order_delivered_customer_date",
+}
+
 # Column names of the version a feed-applied row carries.
 VERSION_COLUMNS = ["version_updated_at", "version_update_id"]
 
@@ -65,38 +72,21 @@ def clean_feed(rows: DataFrame, keep_version: bool = False) -> DataFrame:
     return winners.select(*clean_order_columns(), *extra)
 
 
-def merge_orders(target: DataFrame, winners: DataFrame, broadcast_source: bool = False,
-                 versioned: bool = False, new_winners: DataFrame | None = None) -> DataFrame:
+def merge_orders(target: DataFrame, winners: DataFrame, versioned: bool = False) -> DataFrame:
     """Merge cleaned source winners (one per order id) into cleaned target rows.
 
-    Returns the merged rows with the clean columns, ``previous_status`` and
-    ``change_type``: ``insert``, ``update`` (some column changed), ``same``
-    (matched, nothing changed) or NULL (target row not in the source).
+    Returns the merged rows with the clean columns, the target's values of
+    ``PREVIOUS_COLUMNS`` and ``change_type``: ``insert``, ``update`` (some
+    column changed), ``same`` (matched, nothing changed) or NULL (target row
+    not in the source).
 
     With ``versioned`` both sides carry the version of the change they hold;
     a source row older than the stored version leaves the row alone, so a
     late-arriving change never overrides a later one.
-
-    ``broadcast_source`` (for a source whose size was checked) replaces the
-    full outer join by a broadcast left join plus an anti join for inserts,
-    so the target is never shuffled. ``new_winners``, when given, are the
-    winners already known to be absent from the target, which spares the
-    anti join against the target.
     """
     cols = CLEAN_ORDER_COLUMNS + (VERSION_COLUMNS if versioned else [])
     t = target.select(*cols).withColumn("_in_t", F.lit(True))
     s = winners.select(*cols).withColumn("_in_s", F.lit(True))
-    if broadcast_source:
-        sb = F.broadcast(s)
-        matched = t.alias("t").join(sb.alias("s"), F.col("t.order_id") == F.col("s.order_id"), "left")
-        inserts = (new_winners.select(*cols) if new_winners is not None
-                   else s.join(t.select("order_id"), "order_id", "left_anti"))
-        inserted = inserts.select(
-            *[F.col(c).alias(c) for c in cols],
-            F.lit(None).cast("string").alias("previous_status"),
-            F.lit("insert").alias("change_type"))
-        merged = _combine(matched, cols, versioned)
-        return merged.unionByName(inserted)
     joined = t.alias("t").join(s.alias("s"), F.col("t.order_id") == F.col("s.order_id"), "full_outer")
     return _combine(joined, cols, versioned)
 
@@ -120,7 +110,7 @@ def _combine(joined: DataFrame, cols: list[str], versioned: bool) -> DataFrame:
         out.append(expr.alias(c))
     merged = joined.select(
         *out,
-        F.col("t.order_status").alias("previous_status"),
+        *[F.col(f"t.{c}").alias(name) for name, c in PREVIOUS_COLUMNS.items()],
         F.col("t._in_t").alias("_in_t"),
         F.col("s._in_s").alias("_in_s"),
         *[F.col(f"t.{c}").alias(f"_t_{c}") for c in CLEAN_ORDER_COLUMNS],
@@ -130,7 +120,7 @@ def _combine(joined: DataFrame, cols: list[str], versioned: bool) -> DataFrame:
               .when(F.col("_in_s").isNull(), F.lit(None).cast("string"))
               .when(differs, F.lit("update"))
               .otherwise(F.lit("same")))
-    return merged.withColumn("change_type", change).select(*cols, "previous_status", "change_type")
+    return merged.withColumn("change_type", change).select(*cols, *PREVIOUS_COLUMNS, "change_type")
 
 
 def change_rows(merged: DataFrame, batch_id: int, changed_at) -> DataFrame:
@@ -139,6 +129,4 @@ def change_rows(merged: DataFrame, batch_id: int, changed_at) -> DataFrame:
             .select(*CLEAN_ORDER_COLUMNS,
                     F.lit(batch_id).cast("long").alias("batch_id"),
                     F.lit(changed_at).cast("timestamp").alias("changed_at"),
-                    "change_type",
-                    F.when(F.col("change_type") == "insert", F.lit(None).cast("string"))
-                    .otherwise(F.col("previous_status")).alias("previous_status")))
+                    "change_type", *PREVIOUS_COLUMNS))

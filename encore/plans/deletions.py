@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.operators.merge import with_keys
+from encore.operators.merge import PREVIOUS_COLUMNS, with_keys
 from encore.plans import loading as ld
 from encore.plans import storage
 
@@ -40,6 +40,8 @@ def run_deletions(spark: SparkSession, store: ld.OrderStore, notices: DataFrame,
     step = on_step or (lambda name: None)
     history = ld.pipeline_log(spark, store, PIPELINE, batch_id)
     if history.done is not None:
+        # Committed already; a stop may have come before the state was written and the staging removed.
+        ld.finish_committed(spark, store, PIPELINE, history)
         return history.done
     staging = store.staging(PIPELINE, batch_id)
     if not storage.committed(spark, f"{staging}/removed"):
@@ -64,8 +66,9 @@ def run_deletions(spark: SparkSession, store: ld.OrderStore, notices: DataFrame,
             kept.limit(0).drop(*ld.PARTITIONS).write.mode("overwrite").parquet(ld.month_path(store, *month))
 
     step("changes")
-    ld.write_changes(removed.withColumn("previous_status", F.col("order_status")).withColumn(
-        "change_type", F.lit("delete")), store, PIPELINE, batch_id, run_at)
+    before = [F.col(c).alias(name) for name, c in PREVIOUS_COLUMNS.items()]
+    ld.write_changes(removed.select("*", *before, F.lit("delete").alias("change_type")), store, PIPELINE, batch_id,
+                     run_at)
     read = notices.agg(F.count(F.lit(1)).alias("rows"), F.count("order_id").alias("keyed"),
                        F.unix_micros(F.max("deleted_at")).alias("mark")).first()
     result = ld.LoadResult(batch_id, read["rows"], read["rows"] - read["keyed"], 0, 0, read["mark"])

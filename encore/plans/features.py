@@ -167,7 +167,11 @@ def delivered_first_orders(customers: DataFrame, orders: DataFrame) -> DataFrame
 def first_order_features(customers: DataFrame, orders: DataFrame, items: DataFrame,
                          payments: DataFrame) -> DataFrame:
     """The documented feature table: one row per person with a delivered order."""
-    first = person_first_orders(customers, orders)
+    return features_of(person_first_orders(customers, orders), items, payments)
+
+
+def features_of(first: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Features of given first orders, which have the columns of ``person_first_orders``."""
     joined = (first.join(line_totals(items), "order_id", "left")
               .join(payment_summary(payments), "order_id", "left"))
     return joined.select(

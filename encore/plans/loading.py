@@ -35,6 +35,7 @@ from pyspark.sql import types as T
 
 from encore.functions.columns import utc_date
 from encore.operators.merge import (
+    PREVIOUS_COLUMNS,
     VERSION_COLUMNS,
     change_rows,
     clean_export,
@@ -64,7 +65,7 @@ LOG_COLUMNS = ["pipeline_name", "batch_id", "run_at", "high_water_mark", "rows_r
 CHANGE_SCHEMA = T.StructType(list(CLEAN_ORDER_SCHEMA.fields) + [
     T.StructField("changed_at", T.TimestampType()),
     T.StructField("change_type", T.StringType()),
-    T.StructField("previous_status", T.StringType()),
+    *[T.StructField(name, CLEAN_ORDER_SCHEMA[c].dataType) for name, c in PREVIOUS_COLUMNS.items()],
     T.StructField("batch_id", T.LongType()),
 ])
 
@@ -241,9 +242,7 @@ def run_order_load(spark: SparkSession, store: OrderStore, source: DataFrame, ba
     step = on_step or (lambda name: None)
     history = pipeline_log(spark, store, pipeline, batch_id)
     if history.done is not None:
-        # Committed already; the state may lag the log if a stop came between them.
-        _write_state(spark, store, pipeline, history.mark, history.rows_loaded)
-        storage.remove(spark, store.staging(pipeline, batch_id))
+        finish_committed(spark, store, pipeline, history)
         return history.done
 
     mark = history.mark
@@ -312,6 +311,12 @@ def run_order_load(spark: SparkSession, store: OrderStore, source: DataFrame, ba
     return result
 
 
+def finish_committed(spark: SparkSession, store: OrderStore, pipeline: str, history: PipelineLog) -> None:
+    """Bring the state up to the log and drop the staging of a batch whose record exists."""
+    _write_state(spark, store, pipeline, history.mark, history.rows_loaded)
+    storage.remove(spark, store.staging(pipeline, history.done.batch_id))
+
+
 def write_changes(merged: DataFrame, store: OrderStore, pipeline: str, batch_id: int, run_at: dt.datetime) -> None:
     """Record a batch's change rows, in place of those that a stopped attempt left."""
     changes = change_rows(merged, batch_id, micros_lit(to_micros(run_at))).drop("batch_id")
@@ -347,9 +352,8 @@ def spread_over_files(merged: DataFrame, touched: int) -> DataFrame:
 def _merge_touched(spark: SparkSession, store: OrderStore, winners: DataFrame):
     """Merged rows of every partition the batch touches, how many those are, and (inserts, updates)."""
     if not storage.has_data(spark, store.clean_orders):
-        merged = (winners.select(*store.columns)
-                  .withColumn("previous_status", F.lit(None).cast("string"))
-                  .withColumn("change_type", F.lit("insert")))
+        nothing = [F.lit(None).cast(CHANGE_SCHEMA[name].dataType).alias(name) for name in PREVIOUS_COLUMNS]
+        merged = winners.select(*store.columns, *nothing, F.lit("insert").alias("change_type"))
         return merged, winners.select(*PARTITIONS).distinct().count(), None
     target = read_clean_orders(spark, store)
     matched = target.select("order_id", *PARTITIONS).join(winners.select("order_id"), "order_id")

@@ -6,6 +6,8 @@ local disk, HDFS or an object store.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import SparkSession
 
 
@@ -50,3 +52,13 @@ def has_data(spark: SparkSession, path: str) -> bool:
         if not name.startswith("_") and not name.startswith("."):
             return True
     return False
+
+
+def epochs(spark: SparkSession, path: str, before: float = math.inf) -> list[int]:
+    """Numbers below ``before`` of the finished ``epoch=<number>`` folders of a table, ascending."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    numbers = sorted(int(name[6:]) for name in names if name.startswith("epoch="))
+    return [n for n in numbers if n < before and committed(spark, f"{path}/epoch={n}")]

@@ -21,6 +21,8 @@ from encore.session import apply_settings, new_workspace
 from encore.sources.tables import CLEAN_ORDER_COLUMNS, read_table, table_path
 from encore.streaming import feed as fd
 from encore.streaming import monitors as mn
+from encore.streaming.change_consumers import start_consumer
+from encore.streaming.live_sales import keep_sales_current, read_live_sales
 from encore.streaming.order_changes import read_delivered, start_change_delivery
 from encore.streaming.order_load import run_backfill
 
@@ -81,6 +83,15 @@ def order_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_delivered(spark, delivered)
 
 
+def live_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily sales summary after a stream has applied every change of the cleaned orders."""
+    store = upserted_store(spark, data_dir)
+    root = f"{store.root}/live_sales"
+    step = keep_sales_current(root, read_table(spark, data_dir, "customers"), read_table(spark, data_dir, "order_items"))
+    _finish(start_consumer(spark, store, root, step, available_now=True))
+    return read_live_sales(spark, root)
+
+
 # ------------------------------------------------------------ cancellations
 
 def monitor_session(spark: SparkSession) -> SparkSession:

@@ -12,7 +12,7 @@ from tests.compare import diff, duck
 
 NAMES = sorted(reference_sql.all_queries())
 # Streaming results are checked in test_streaming.py; their SQL states the batch answer.
-STREAMING = {"streaming_cancellation_alerts", "daily_change_activity"}
+STREAMING = {"streaming_cancellation_alerts", "daily_change_activity", "live_sales_summary"}
 
 
 @pytest.fixture(scope="module")
