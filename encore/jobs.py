@@ -23,6 +23,8 @@ from encore.plans import monitoring as mo
 from encore.plans import orders as od
 from encore.plans import reports as rp
 from encore.plans import scoring as sc
+from encore.plans.active_customers import active_customers as count_active_customers
+from encore.plans.active_customers import store_daily_sketches
 from encore.plans.backtest import backtest, backtest_report
 from encore.plans.deletions import run_deletions
 from encore.plans.drift import input_drift
@@ -219,7 +221,7 @@ def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- loads
 
-def _initial_store(spark: SparkSession, data_dir: str) -> tuple[ld.OrderStore, DataFrame]:
+def initial_store(spark: SparkSession, data_dir: str) -> tuple[ld.OrderStore, DataFrame]:
     apply_settings(spark)
     store = ld.OrderStore(new_workspace(spark, "orders"))
     headers = read_table(spark, data_dir, "order_headers")
@@ -228,20 +230,20 @@ def _initial_store(spark: SparkSession, data_dir: str) -> tuple[ld.OrderStore, D
 
 
 def initial_order_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    store, _ = _initial_store(spark, data_dir)
+    store, _ = initial_store(spark, data_dir)
     return ld.read_clean_orders(spark, store).select(*CLEAN_ORDER_COLUMNS)
 
 
 def incremental_order_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Initial load, then one marked run over the change feed."""
-    store, feed = _initial_store(spark, data_dir)
+    store, feed = initial_store(spark, data_dir)
     ld.run_order_load(spark, store, feed, 1, FEED_COMPLETE_AT, rule="feed", use_mark=True)
     return ld.read_clean_orders(spark, store).select(*CLEAN_ORDER_COLUMNS)
 
 
 def upserted_store(spark: SparkSession, data_dir: str) -> ld.OrderStore:
     """A new warehouse after the initial load and one merge of the whole feed."""
-    store, feed = _initial_store(spark, data_dir)
+    store, feed = initial_store(spark, data_dir)
     ld.run_order_load(spark, store, feed, 1, FEED_COMPLETE_AT, rule="feed", use_mark=False)
     return store
 
@@ -260,7 +262,7 @@ def order_change_capture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replayed_store(spark: SparkSession, data_dir: str) -> ld.OrderStore:
     """A new warehouse after the initial load and one run for every landing day."""
-    store, feed = _initial_store(spark, data_dir)
+    store, feed = initial_store(spark, data_dir)
     ld.daily_order_loads(spark, store, feed)
     return store
 
@@ -424,6 +426,14 @@ def approx_daily_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.approx_daily_customers(o, c)
 
 
+def active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one customer sketch per day and count the last 7 and 28 days of every day from them."""
+    (c,) = _tables(spark, data_dir, "customers")
+    path = f"{new_workspace(spark, 'active_customers')}/daily_sketches"
+    store_daily_sketches(_clean_export(spark, data_dir), c, path)
+    return count_active_customers(spark, path)
+
+
 def top_sellers_by_items(spark: SparkSession, data_dir: str) -> DataFrame:
     (i,) = _tables(spark, data_dir, "order_items")
     return rp.top_sellers_by_items(i)

@@ -240,8 +240,18 @@ def top_repeat_prospects(scores: DataFrame, k: int = 100) -> DataFrame:
     return ranked.select("rank", "customer_unique_id", "customer_id", "customer_state", "repeat_score")
 
 
+def store_scores(scores: DataFrame, path: str) -> None:
+    """Store scores in the order of their person key, with Bloom filters, for lookups of single persons."""
+    key = "customer_unique_id"
+    (scores.repartitionByRange(key).sortWithinPartitions(key).write.mode("overwrite")
+     .option(f"parquet.bloom.filter.enabled#{key}", "true").option("parquet.block.size", 16 << 20).parquet(path))
+
+
 def customer_score_lookup(scores: DataFrame, person: str) -> DataFrame:
-    """The score of one person key, matched exactly; no row when absent."""
+    """The score of one person key, matched exactly; no row when absent.
+
+    Of scores that ``store_scores`` wrote, only the row groups that may hold the key are read.
+    """
     return scores.where(F.col("customer_unique_id") == F.lit(person)).select(
         "customer_unique_id", "repeat_score")
 

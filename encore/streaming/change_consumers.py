@@ -11,6 +11,7 @@ matters.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from encore.functions.columns import CANCELED, DELIVERED, delivery_days, status_flag
 from encore.plans import storage
 from encore.plans.loading import OrderStore
-from encore.streaming.order_changes import CHANGE_KEY, DELIVERED_SCHEMA, change_stream, deliver_once
+from encore.streaming.order_changes import CHANGE_KEY, DELIVERED_SCHEMA, STREAM_SCHEMA, change_stream, deliver_once
 
 TS = "order_purchase_timestamp"
 DELIVERED_AT = "order_delivered_customer_date"
@@ -40,7 +41,7 @@ def signed_orders(changes: DataFrame) -> DataFrame:
         delivery_days(TS, DELIVERED_AT).alias("delivery_days"))
 
 
-def read_epochs_before(spark: SparkSession, path: str, epoch: int, schema: str) -> DataFrame:
+def read_epochs_before(spark: SparkSession, path: str, epoch: float, schema: str) -> DataFrame:
     """Rows that the micro-batches before ``epoch`` wrote to a consumer's table."""
     parts = [f"{path}/epoch={n}" for n in storage.epochs(spark, path, epoch)]
     return spark.read.schema(schema).parquet(*parts) if parts else spark.createDataFrame([], schema)
@@ -67,3 +68,31 @@ def start_consumer(spark: SparkSession, store: OrderStore, root: str, apply: Cal
         .option("checkpointLocation", f"{root}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
     return writer.start()
+
+
+PROGRESS_SCHEMA = "pipeline_name string, batch_id long, rows long, changed_at timestamp"
+
+
+def consumer_status(spark: SparkSession, store: OrderStore, consumers: dict[str, str]) -> DataFrame:
+    """How far each consumer has come, from the progress that it recorded under its own folder.
+
+    ``consumers`` maps names to folders. A load batch is consumed when all its changes were applied; until then it is
+    wholly pending.
+    """
+    batch = CHANGE_KEY[:2]
+    recorded = spark.read.schema(STREAM_SCHEMA).parquet(store.order_changes).groupBy(*batch).agg(
+        F.count(F.lit(1)).alias("_rows"), F.max("changed_at").alias("_at"))
+    status = None
+    for name, root in consumers.items():
+        applied = read_epochs_before(spark, f"{root}/progress", math.inf, PROGRESS_SCHEMA).groupBy(*batch).agg(
+            F.sum("rows").alias("_applied"))
+        done = F.coalesce(F.col("_applied") >= F.col("_rows"), F.lit(False))
+        total = lambda rows: F.coalesce(F.sum(rows), F.lit(0)).cast("long")
+        own = recorded.join(applied, batch, "left").agg(
+            F.max(F.when(done, F.col("batch_id"))).alias("last_batch_id"),
+            F.max(F.when(done, F.col("_at"))).alias("consumed_through"),
+            total(F.when(done, F.col("_rows"))).alias("consumed_rows"),
+            total(F.when(~done, F.col("_rows"))).alias("pending_rows"),
+            F.min(F.when(~done, F.col("_at"))).alias("oldest_pending_at")).select(F.lit(name).alias("consumer"), "*")
+        status = own if status is None else status.union(own)
+    return status
