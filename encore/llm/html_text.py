@@ -5,11 +5,16 @@ container's points are discounted by the share of its text inside links. An arti
 container is kept, with those of its siblings that look like parts of the same article. Without such an element
 everything around the best container is kept that does not consist of links. Menus, forms, notices, adverts, comments and
 other parts that never hold an article are dropped before.
+
+Class names say what a part is for, but page builders also put them on the container of the article, and some systems
+wrap a page in one form. Parts with such names, taken together by name, are therefore kept when they hold most of the
+page's running text.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -20,7 +25,7 @@ from encore.llm.blocks import with_result
 
 # Elements whose content is never article text.
 DROPPED = frozenset("""head title script style noscript template iframe object embed svg math canvas audio video map
-nav footer aside form button select option textarea input label dialog menu""".split())
+nav footer aside button select option textarea input label dialog menu""".split())
 # Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr param".split())
 # Elements that run inside a line of text. They make no node of their own.
@@ -31,18 +36,36 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # An opening tag of the key ends an open element of the value.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}}
-# Words in class, id and role that mark a part as something other than the article.
-ASIDE = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|sidebar|
-comments?|disqus|replies|respond|share|sharing|social|related|recommended|newsletter|subscribe|signup|login|popup|
-modal|breadcrumbs?|menu|nav|navbar|navigation|footer|masthead|site-header|page-header|topbar|widget|pagination|
-pager|toc|complementary|contentinfo)(?:$|[\s_-]|\d)""".replace("\n", ""), re.IGNORECASE)
+# Words in class, id and role that mark a part as something other than the article. The first never hold one.
+NEVER = """ads? advert\\w* sponsor\\w* cookies? consent comments? disqus replies respond newsletter subscribe signup login
+breadcrumbs? menu nav navbar navigation pagination pager""".split()
+SELDOM = """promo\\w* banner notice alert sidebar share sharing social related recommended popup modal footer masthead
+site-header page-header topbar widget toc complementary contentinfo""".split()
+MARK = re.compile(rf"(?:^|.*[-_])(?:({'|'.join(NEVER)})|{'|'.join(SELDOM)})(?:$|[-_\d].*)", re.IGNORECASE)
+# Names that tell how a page is laid out, such as no-sidebar or comments-open.
+LAYOUT = re.compile(r"(?:no|has|with|without|hide)[-_].*|.*[-_](?:open|closed|enabled|disabled)", re.IGNORECASE)
+# Marked parts are kept when they hold this many times the running text of the unmarked ones.
+MOST = 3
+
+
+def part_mark(tag: str, attrs: list[tuple[str, str | None]]) -> str:
+    """The names that mark an element as something other than the article; empty for ordinary elements.
+
+    An exclamation mark leads if the element never holds an article.
+    """
+    names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).split()
+    found = [(name, match) for name in names if (match := MARK.match(name)) and not LAYOUT.fullmatch(name)]
+    if found:
+        return "!" * any(match[1] for _, match in found) + " ".join(name for name, _ in found)
+    # A form's own attributes tell a search box from a form around the whole page.
+    return " ".join(["form", *(value or "" for _, value in attrs)]) if tag == "form" else ""
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "dropped", "points", "chars", "linked")
+    __slots__ = ("tag", "parent", "children", "dropped", "mark", "points", "chars", "linked")
 
-    def __init__(self, tag: str, parent: Node | None, dropped: bool):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: Node | None, dropped: bool, mark: str = ""):
+        self.tag, self.parent, self.dropped, self.mark = tag, parent, dropped, mark
         self.children: list[Node | str] = []
         self.points = self.chars = self.linked = 0.0
 
@@ -57,22 +80,21 @@ class TreeBuilder(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
-            self.node.children.append(" ")
+            if tag != "wbr":
+                self.node.children.append(" ")
             return
+        mark = "" if tag in ("html", "body", "article", "main") else part_mark(tag, attrs)
         if tag in INLINE:
             self.links += tag == "a"
-            if not any(name == "class" and ASIDE.search(value or "") for name, value in attrs) or tag == "a":
+            if not mark or tag == "a":
                 return
         self.links = 0 if tag not in INLINE else self.links
         if self.node.tag == "p" and tag not in INLINE:
             self.node = self.node.parent
         elif self.node.tag in ENDS.get(tag, ()):
             self.node = self.node.parent
-        marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        inside = self.within("article", "main")
-        dropped = tag in DROPPED or tag == "header" and not inside or bool(marks and tag not in (
-            "html", "body", "article", "main") and ASIDE.search(marks))
-        node = Node(tag, self.node, dropped or self.node.dropped)
+        dropped = tag in DROPPED or tag == "header" and not self.within("article", "main")
+        node = Node(tag, self.node, dropped or self.node.dropped, mark)
         self.node.children.append(node)
         self.node = node
 
@@ -102,6 +124,31 @@ class TreeBuilder(HTMLParser):
         self.node.linked += size * (self.links > 0)
 
 
+def _drop_marked(root: Node) -> None:
+    """Drop the marked parts, except those that hold most of the page's running text."""
+    text: Counter[str] = Counter()
+    nodes, marks = [root], [""]
+    for node, mark in zip(nodes, marks, strict=True):
+        text[mark] += int(node.chars - node.linked)
+        for child in node.children:
+            if isinstance(child, Node) and not child.dropped:
+                nodes.append(child)
+                marks.append(child.mark or mark)
+    if len(text) == 1:
+        return
+    kept, seen = {""}, text.pop("")
+    for mark, size in text.most_common():
+        if mark[0] != "!" and size > MOST * seen:
+            kept.add(mark)
+            seen += size
+    holds = set()
+    for node, mark in zip(reversed(nodes), reversed(marks), strict=True):
+        if node.mark and mark in kept or id(node) in holds:
+            holds.add(id(node.parent))
+        elif node.mark:
+            node.dropped = True
+
+
 def _score(root: Node) -> list[Node]:
     """Give every node its points and sizes; returns the nodes that may hold an article."""
     nodes = [root]
@@ -167,6 +214,7 @@ def main_text(html: str) -> str:
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
+    _drop_marked(builder.root)
     holders = _score(builder.root)
     best = max(holders, key=_value)
     if not _value(best):
