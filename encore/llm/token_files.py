@@ -13,9 +13,8 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import product
+from itertools import chain
 from pathlib import Path
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from encore.llm.blocks import U64, shuffle_partitions, text_blocks
+from encore.llm.blocks import U64, SpanHashes, shuffle_partitions, text_blocks, utf8_bytes
 
 BLOCK = 256
 # Ids in a word by selector; each is 60 // count bits wide.
@@ -33,92 +32,126 @@ COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = 60 // COUNTS
 WIDEST = (1 << 60) - 1
 
-CACHED_PIECES = 300_000
-# A run of white space and what follows it, up to the next white space.
-PIECE = re.compile(r"\s*\S+|\s+")
+KNOWN_PIECES = 1 << 19
+GAPS = np.zeros(256, bool)
+GAPS[[0x20, 0x09, 0x0A, 0x0D]] = True
 # White space that regular expression engines disagree on, and the start of a special token.
 UNSURE = re.compile(r"[^\S\t\n\r ]|\u180e|<\|")
-MARKS = "!#$%&*,.:;?|"
-# Without these, each space or line break of a text stands alone or next to one other.
-LONG_GAPS = ["\t", "\r", *("".join(gap) for gap in product(" \n", repeat=3))]
+# The tokenizer always cuts between a letter and one of these marks.
+LETTERS = np.zeros(256, bool)
+LETTERS[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
+MARKS = np.zeros(256, bool)
+MARKS[list(b"!#$%&*,.:;?|")] = True
 
 # Byte-level models write printable bytes as themselves and the others as the characters from 256 on, in order.
 PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 BYTE_SYMBOLS = {byte: 256 + i for i, byte in enumerate(sorted(set(range(256)) - PRINTABLE))}
 
 
-class UnsurePiece(Exception):
-    """A piece whose ids may depend on the text around it."""
+def direct_ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
-class Pieces(dict):
-    """Ids of recent pieces, each encoded with ``lead`` before it, as little-endian uint32.
+def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where texts can be cut without changing their ids.
 
-    When the memory is full it becomes the older half; pieces seen again move back to the new one.
+    Those places are the start of a run of white space, a mark after a letter, and what follows a single line break.
     """
+    gap = GAPS[data]
+    first = np.zeros(len(data), bool)
+    first[offsets[:-1][np.diff(offsets) > 0]] = True
+    opened = first | np.append(True, ~gap[:-1]) if len(data) else first
+    after_break = (data[:-1] == 0x0A) & opened[:-1] & ~gap[1:]
+    cut = first | gap & opened
+    cut[1:] |= MARKS[data[1:]] & LETTERS[data[:-1]] | after_break
+    return np.flatnonzero(cut)
 
-    def __init__(self, tokenizer: Tokenizer, lead: str = "", marks: Pieces | None = None):
-        super().__init__()
-        self.tokenizer, self.lead = tokenizer, lead
-        self.marks = self if marks is None else marks
-        self.model = tokenizer.model
-        self.older: dict[str, bytes] = {}
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= CACHED_PIECES:
-            self.older = dict(self)
-            self.clear()
-        ids = self.older.get(piece)
-        if ids is None:
-            word = piece.rstrip(MARKS)
-            if word != piece and word[-1:].isalpha():
-                # The tokenizer always cuts between a letter and such a mark.
-                ids = self[word] + self.marks[piece[len(word):]]
-            elif piece.isalpha():
-                # Letters are one unit of the tokenizer, so its model can take them directly.
-                symbols = (self.lead + piece).encode().decode("latin-1").translate(BYTE_SYMBOLS)
-                ids = packed([token.id for token in self.model.tokenize(symbols)])
-            elif UNSURE.search(piece):
-                raise UnsurePiece
-            else:
-                ids = direct_ids(self.tokenizer, self.lead + piece)
-        self[piece] = ids
-        return ids
-
-
-def packed(ids: list[int]) -> bytes:
-    return pack(f"<{len(ids)}I", *ids)
-
-
-def direct_ids(tokenizer: Tokenizer, text: str) -> bytes:
-    return packed(tokenizer.encode(text, add_special_tokens=False).ids)
+
+def joined_spans(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The positions of all spans, one span after the other."""
+    before = np.cumsum(counts) - counts
+    return np.repeat(starts - before, counts) + np.arange(int(counts.sum()))
 
 
 class PieceEncoder:
-    """A byte-level BPE tokenizer that encodes every distinct piece of text once.
+    """A tokenizer that encodes every distinct piece of a block once.
 
-    The tokenizer never joins characters across the start of a run of white space, so texts are cut there. Where runs
-    are short, cutting at every space and line break gives the same ids.
+    Pieces are told apart by their hashes. Their ids stay in one array until ``KNOWN_PIECES`` are known; then the encoder starts
+    over with those of the present block. Texts with a piece whose ids may depend on what stands around it are encoded
+    whole.
     """
 
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
-        self.plain = Pieces(self.tokenizer)
-        self.spaced = Pieces(self.tokenizer, " ", self.plain)
-        self.line_break = direct_ids(self.tokenizer, "\n")
-
-    def _line(self, line: str) -> bytes:
-        first, *rest = line.split(" ")
-        return self.plain[first] + b"".join(map(self.spaced.__getitem__, rest))
-
-    def encode(self, text: str) -> bytes:
-        """The text's ids, equal to those of the tokenizer on the whole text."""
-        try:
-            if text[-2:].isspace() or any(gap in text for gap in LONG_GAPS):
-                return b"".join(map(self.plain.__getitem__, PIECE.findall(text)))
-            return self.line_break.join(map(self._line, text.split("\n")))
-        except UnsurePiece:
-            return direct_ids(self.tokenizer, text)
+        self.forget()
+
+    def forget(self) -> None:
+        self.keys = np.zeros(0, U64)
+        self.starts, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def _encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of some pieces, and how many each has; -1 for a piece that must not be encoded alone."""
+        texts = [piece.decode() for piece in pieces]
+        letters = np.array([text.removeprefix(" ").isalpha() for text in texts], bool)
+        found: list[list[int]] = [[]] * len(pieces)
+        # Letters are one unit of the tokenizer, so its model can take them directly, written in its byte symbols.
+        plain = np.flatnonzero(letters).tolist()
+        symbols = b"\n".join([pieces[at] for at in plain]).decode("latin-1").translate(BYTE_SYMBOLS)
+        tokenize = self.tokenizer.model.tokenize
+        for at, word in zip(plain, symbols.split(chr(BYTE_SYMBOLS[0x0A]))):
+            found[at] = [token.id for token in tokenize(word)]
+        others = np.flatnonzero(~letters).tolist()
+        unsure = [at for at in others if UNSURE.search(texts[at])]
+        others = sorted({*others} - {*unsure})
+        for at, coded in zip(others, self.tokenizer.encode_batch([texts[at] for at in others],
+                                                                 add_special_tokens=False), strict=True):
+            found[at] = coded.ids
+        counts = np.fromiter(map(len, found), np.int64, len(found))
+        counts[unsure] = -1
+        return np.fromiter(chain.from_iterable(found), np.uint32), counts
+
+    def _places(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each key stands, or would stand, among the known ones, and whether it is known."""
+        place = np.searchsorted(self.keys, keys)
+        known = np.zeros(len(keys), bool)
+        inside = place < len(self.keys)
+        known[inside] = self.keys[place[inside]] == keys[inside]
+        return place, known
+
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, equal to those of the tokenizer on whole texts, and how many each text has."""
+        data, offsets = utf8_bytes(column)
+        starts = piece_starts(data, offsets)
+        ends = np.append(starts[1:], len(data))
+        keys, sample, which = np.unique(SpanHashes(data)(starts, ends), return_index=True, return_inverse=True)
+        place, known = self._places(keys)
+        if not known.all():
+            if len(self.keys) + (~known).sum() > KNOWN_PIECES:
+                self.forget()
+                place, known = self._places(keys)
+            new = np.flatnonzero(~known)
+            raw = data.tobytes()
+            ids, counts = self._encode_pieces(
+                [raw[a:b] for a, b in zip(starts[sample[new]], ends[sample[new]], strict=True)])
+            begins = len(self.ids) + np.cumsum(np.maximum(counts, 0)) - np.maximum(counts, 0)
+            self.keys = np.insert(self.keys, place[new], keys[new])
+            self.starts = np.insert(self.starts, place[new], begins)
+            self.counts = np.insert(self.counts, place[new], counts)
+            self.ids = np.append(self.ids, ids)
+            place, _ = self._places(keys)
+        counts = self.counts[place][which]
+        text = np.searchsorted(offsets, starts, "right") - 1
+        whole = np.unique(text[counts < 0])
+        counts[np.isin(text, whole)] = 0
+        ids = self.ids[joined_spans(self.starts[place][which], counts)]
+        lengths = np.bincount(text, counts, len(column)).astype(np.int64)
+        if len(whole):
+            found = {at: direct_ids(self.tokenizer, column[at].as_py()) for at in whole.tolist()}
+            parts = np.split(ids, np.cumsum(lengths)[:-1])
+            ids = np.concatenate([found.get(at, part) for at, part in enumerate(parts)])
+            lengths[whole] = [len(found[at]) for at in whole.tolist()]
+        return ids, lengths
 
 
 @lru_cache(maxsize=1)
@@ -192,12 +225,11 @@ def decode_words(words: np.ndarray, offsets: np.ndarray, count: int) -> np.ndarr
 def _segments(batches: Iterator[pa.RecordBatch], model: str, end_id: int,
               schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     encoder = worker_encoder(model)
-    end = np.array([end_id], "<u4").tobytes()
     shard, before = TaskContext.get().partitionId(), 0
     for block in text_blocks(batches):
-        coded = [encoder.encode(text or "") + end for text in block.column("text").to_pylist()]
-        lengths = np.array([len(x) // 4 for x in coded])
-        ids = np.frombuffer(b"".join(coded), "<u4")
+        ids, lengths = encoder.encode(block.column("text"))
+        ids = np.insert(ids, np.cumsum(lengths), end_id)
+        lengths += 1
         words, offsets, escaped = encode_words(ids)
         row = [shard, before, block.column("id"), lengths, words.astype("<u8").tobytes(),
                offsets.astype("<u4").tobytes(), escaped.tolist(), ids[escaped].tolist()]

@@ -4,6 +4,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -34,12 +35,20 @@ def test_words_round_trip():
             assert (back == values).all()
 
 
-def test_pieces_give_the_ids_of_whole_texts(tokenizer_file):
+@pytest.mark.parametrize("known", [1 << 18, 40])
+def test_pieces_give_the_ids_of_whole_texts(tokenizer_file, monkeypatch, known):
+    monkeypatch.setattr(tf, "KNOWN_PIECES", known)
     with open(tokenizer_file, encoding="utf-8") as file:
         encoder = tf.PieceEncoder(file.read())
-    for _ in range(2):
-        for text in ODD_TEXTS:
-            assert encoder.encode(text) == tf.direct_ids(encoder.tokenizer, text), text[:40]
+    rng = np.random.default_rng(8)
+    parts = [" ", "  ", "\n", "\t", "\r\n", "a", "word", "Été", "ß", "it's", "'ll", "12", "３", ".", "!?", "<", "|", "\u3000", "😀"]
+    random = ["".join(rng.choice(parts, rng.integers(0, 40))) for _ in range(3000)]
+    for texts in (ODD_TEXTS, [None, *ODD_TEXTS, ""], random[:50], random, [""], []):
+        ids, lengths = encoder.encode(pa.array(texts, pa.string()))
+        ends = np.cumsum(lengths)
+        assert len(ids) == lengths.sum()
+        for text, start, end in zip(texts, ends - lengths, ends, strict=True):
+            assert ids[start:end].tolist() == tf.direct_ids(encoder.tokenizer, text or "").tolist(), (text or "")[:40]
 
 
 def test_stream_of_documents(spark, workdir, tokenizer_file):
