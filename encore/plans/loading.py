@@ -171,6 +171,7 @@ def read_changes(spark: SparkSession, store: OrderStore) -> DataFrame | None:
 STATE_SCHEMA = T.StructType([
     T.StructField("last_load_timestamp", T.TimestampType()),
     T.StructField("rows_loaded", T.LongType()),
+    T.StructField("runs", T.LongType()),
     T.StructField("pipeline_name", T.StringType()),
 ])
 
@@ -185,9 +186,9 @@ def read_state(spark: SparkSession, store: OrderStore) -> DataFrame | None:
 
 @dataclass(frozen=True)
 class PipelineLog:
-    """What the log says about one pipeline: any runs, mark, rows read so far, and one batch's record."""
+    """What the log says about one pipeline: number of runs, mark, rows read so far, and one batch's record."""
 
-    any_runs: bool
+    runs: int
     mark: int | None
     rows_loaded: int
     done: LoadResult | None
@@ -195,24 +196,34 @@ class PipelineLog:
 
 def pipeline_log(spark: SparkSession, store: OrderStore, pipeline: str = PIPELINE,
                  batch_id: int | None = None) -> PipelineLog:
-    """Sum up one pipeline's log, and look up the record of ``batch_id``, in a single job."""
-    log = read_log(spark, store)
-    if log is None:
-        return PipelineLog(False, None, 0, None)
+    """Sum up one pipeline's log, and look up the record of ``batch_id``.
+
+    The load state already holds the sums of a new batch's earlier runs, so one small file is read however long the
+    history is. The log itself is read only for a batch that has a record, or if a run stopped before it wrote the state.
+    """
+    runs = storage.children(spark, f"{store.load_log}/pipeline_name={pipeline}")
+    if not runs:
+        return PipelineLog(0, None, 0, None)
+    state_path = f"{store.load_state}/pipeline_name={pipeline}"
+    if f"batch_id={batch_id}" not in runs and storage.committed(spark, state_path):
+        state = spark.read.schema(STATE_SCHEMA).parquet(state_path).select(
+            F.unix_micros("last_load_timestamp"), "rows_loaded", "runs").first()
+        if state is not None and state[2] == len(runs):
+            return PipelineLog(state[2], state[0], state[1], None)
     mark = F.unix_micros("high_water_mark")
     record = F.struct("batch_id", "rows_read", "rows_rejected", "rows_inserted", "rows_updated", mark.alias("mark"))
-    row = log.where(F.col("pipeline_name") == pipeline).agg(
+    row = read_log(spark, store).where(F.col("pipeline_name") == pipeline).agg(
         F.count(F.lit(1)).alias("runs"), F.max(mark).alias("mark"), F.sum("rows_read").alias("rows"),
         F.max(F.when(F.col("batch_id") == F.lit(batch_id), record)).alias("done")).first()
     done = LoadResult(*row["done"]) if row["done"] is not None else None
-    return PipelineLog(row["runs"] > 0, row["mark"], int(row["rows"] or 0), done)
+    return PipelineLog(row["runs"], row["mark"], int(row["rows"] or 0), done)
 
 
 def current_mark(spark: SparkSession, store: OrderStore,
                  pipeline: str = PIPELINE) -> tuple[bool, int | None]:
     """(any run logged, mark in microseconds) for a pipeline; no mark before rows were read."""
     state = pipeline_log(spark, store, pipeline)
-    return state.any_runs, state.mark
+    return state.runs > 0, state.mark
 
 
 def partition_filter(parts: list[tuple]) -> F.Column:
@@ -247,7 +258,7 @@ def run_order_load(spark: SparkSession, store: OrderStore, source: DataFrame, ba
 
     mark = history.mark
     batch = source
-    if use_mark and history.any_runs and mark is not None:
+    if use_mark and history.runs and mark is not None:
         since = mark - (int(lookback.total_seconds() * 1_000_000) if lookback else 0)
         batch = batch.where(F.col(TS) > micros_lit(since))
     staging = store.staging(pipeline, batch_id)
@@ -289,7 +300,7 @@ def run_order_load(spark: SparkSession, store: OrderStore, source: DataFrame, ba
             winners.write.mode("overwrite").parquet(winners_path)
         winners = spark.read.schema(store.schema).parquet(winners_path)
         step("merge")
-        merged, months, counts = _merge_touched(spark, store, winners)
+        merged, months, counts = _merge_touched(spark, store, winners, f"{staging}/found")
         spread_over_files(merged, months).write.mode("overwrite").parquet(merged_path)
     merged = spark.read.parquet(merged_path)
     if counts is None:
@@ -313,7 +324,7 @@ def run_order_load(spark: SparkSession, store: OrderStore, source: DataFrame, ba
 
 def finish_committed(spark: SparkSession, store: OrderStore, pipeline: str, history: PipelineLog) -> None:
     """Bring the state up to the log and drop the staging of a batch whose record exists."""
-    _write_state(spark, store, pipeline, history.mark, history.rows_loaded)
+    _write_state(spark, store, pipeline, history.mark, history.rows_loaded, history.runs)
     storage.remove(spark, store.staging(pipeline, history.done.batch_id))
 
 
@@ -349,17 +360,24 @@ def spread_over_files(merged: DataFrame, touched: int) -> DataFrame:
     return merged.repartition(*[F.col(c) for c in PARTITIONS], salt)
 
 
-def _merge_touched(spark: SparkSession, store: OrderStore, winners: DataFrame):
-    """Merged rows of every partition the batch touches, how many those are, and (inserts, updates)."""
+def _merge_touched(spark: SparkSession, store: OrderStore, winners: DataFrame, found_path: str):
+    """Merged rows of every partition the batch touches, how many those are, and (inserts, updates).
+
+    The stored order ids are searched once. Which winners they hold, and in which month, is staged at ``found_path``.
+    """
     if not storage.has_data(spark, store.clean_orders):
         nothing = [F.lit(None).cast(CHANGE_SCHEMA[name].dataType).alias(name) for name in PREVIOUS_COLUMNS]
         merged = winners.select(*store.columns, *nothing, F.lit("insert").alias("change_type"))
         return merged, winners.select(*PARTITIONS).distinct().count(), None
     target = read_clean_orders(spark, store)
-    matched = target.select("order_id", *PARTITIONS).join(winners.select("order_id"), "order_id")
-    new_winners = winners.join(matched.select("order_id"), "order_id", "left_anti")
-    touched = (matched.select(*PARTITIONS, F.lit(0).alias("_new"))
-               .unionByName(new_winners.select(*PARTITIONS, F.lit(1).alias("_new")))
+    if not storage.committed(spark, found_path):
+        (target.select("order_id", *PARTITIONS).join(winners.select("order_id"), "order_id")
+         .write.mode("overwrite").parquet(found_path))
+    schema = T.StructType([store.schema[c] for c in ("order_id", *PARTITIONS)])
+    found = spark.read.schema(schema).parquet(found_path)
+    new = winners.join(found.select("order_id"), "order_id", "left_anti")
+    touched = (found.select(*PARTITIONS, F.lit(0).alias("_new"))
+               .unionByName(new.select(*PARTITIONS, F.lit(1).alias("_new")))
                .groupBy(*PARTITIONS).agg(F.count(F.when(F.col("_new") == 0, 1)).alias("upd"),
                                           F.count(F.when(F.col("_new") == 1, 1)).alias("ins"))
                .collect())
@@ -384,14 +402,14 @@ def commit_log(spark: SparkSession, store: OrderStore, pipeline: str, run_at: dt
         f"{store.load_log}/pipeline_name={pipeline}/batch_id={result.batch_id}")
     step("state")
     _write_state(spark, store, pipeline, result.high_water_mark,
-                 history.rows_loaded + result.rows_read)
+                 history.rows_loaded + result.rows_read, history.runs + 1)
 
 
 def _write_state(spark: SparkSession, store: OrderStore, pipeline: str, mark: int | None,
-                 rows_loaded: int) -> None:
+                 rows_loaded: int, runs: int) -> None:
     state = spark.range(1).select(
         micros_lit(mark).alias("last_load_timestamp"),
-        F.lit(rows_loaded).cast("long").alias("rows_loaded"))
+        F.lit(rows_loaded).cast("long").alias("rows_loaded"), F.lit(runs).cast("long").alias("runs"))
     state.coalesce(1).write.mode("overwrite").parquet(f"{store.load_state}/pipeline_name={pipeline}")
 
 

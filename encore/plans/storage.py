@@ -44,21 +44,17 @@ def remove(spark: SparkSession, path: str) -> None:
 
 def has_data(spark: SparkSession, path: str) -> bool:
     """Whether a table folder exists and holds at least one data file or partition."""
+    return bool(children(spark, path))
+
+
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, without hidden ones; none if it does not exist."""
     fs, hpath = _fs_and_path(spark, path)
-    if not fs.exists(hpath):
-        return False
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if not name.startswith("_") and not name.startswith("."):
-            return True
-    return False
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return [name for name in names if name[0] not in "._"]
 
 
 def epochs(spark: SparkSession, path: str, before: float = math.inf) -> list[int]:
     """Numbers below ``before`` of the finished ``epoch=<number>`` folders of a table, ascending."""
-    fs, hpath = _fs_and_path(spark, path)
-    if not fs.exists(hpath):
-        return []
-    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
-    numbers = sorted(int(name[6:]) for name in names if name.startswith("epoch="))
+    numbers = sorted(int(name[6:]) for name in children(spark, path) if name.startswith("epoch="))
     return [n for n in numbers if n < before and committed(spark, f"{path}/epoch={n}")]

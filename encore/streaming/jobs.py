@@ -21,12 +21,12 @@ from encore.session import apply_settings, new_workspace
 from encore.sources.tables import CLEAN_ORDER_COLUMNS, read_table, table_path
 from encore.streaming import feed as fd
 from encore.streaming import monitors as mn
+from encore.streaming.cancellation_alerts import close_alerts, read_alerts, start_cancellation_alerts
 from encore.streaming.change_consumers import start_consumer
 from encore.streaming.live_sales import keep_sales_current, read_live_sales
 from encore.streaming.order_changes import read_delivered, start_change_delivery
 from encore.streaming.order_load import run_backfill
 
-ALERT_NAME = "high_cancellation_alert"
 EVERY_FIVE_MINUTES = "5 minutes"
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -92,21 +92,23 @@ def live_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_live_sales(spark, root)
 
 
-# ------------------------------------------------------------ cancellations
+def streaming_cancellation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tick of the alert over the whole change feed as a stream, which ends with the table."""
+    apply_settings(spark)
+    out = new_workspace(spark, "stream_alerts")
+    _finish(start_cancellation_alerts(spark, table_path(data_dir, "order_updates"), out, f"{out}/_checkpoint",
+                                      available_now=True))
+    close_alerts(spark, out)
+    return read_alerts(spark, out)
 
-def monitor_session(spark: SparkSession) -> SparkSession:
-    """A session of its own for a monitor: same cluster, separate SQL settings.
 
-    The custom stateful processor needs the RocksDB state store. The sliding
-    window copies each bucket into window/step windows; the code generated
-    for that many branches fails to compile and falls back on every
-    micro-batch, so whole-stage code generation is off here. The caller's
-    session keeps its settings.
-    """
+# ------------------------------------------------------------ monitors
+
+def monitor_session(spark: SparkSession) -> SparkSession:
+    """A session of its own for a monitor: same cluster, but state in RocksDB. The caller's session stays as it is."""
     session = spark.newSession()
     apply_settings(session)
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-    session.conf.set("spark.sql.codegen.wholeStage", "false")
     return session
 
 
@@ -117,43 +119,6 @@ def _feed_and_heartbeat(session: SparkSession, feed_path: str, heartbeat_dir: st
     return feed, heartbeat
 
 
-def alert_rows(batch: DataFrame) -> DataFrame:
-    return batch.select("tick", "cancellations", "fired")
-
-
-def alert_log_rows(batch: DataFrame) -> DataFrame:
-    """Fired ticks as alert-log records."""
-    return batch.where(F.col("fired")).select(
-        F.lit(ALERT_NAME).alias("alert_name"), F.col("tick").alias("evaluated_at"),
-        "cancellations", "fired")
-
-
-def start_cancellation_alerts(spark: SparkSession, feed_path: str, out_dir: str, checkpoint: str,
-                              heartbeat_dir: str | None = None, available_now: bool = False,
-                              lateness: str = mn.LATENESS,
-                              max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the streaming alert over the feed at ``feed_path``.
-
-    Tick rows go to ``out_dir/alerts``, fired ticks to ``out_dir/alert_log``.
-    Clock rows in ``heartbeat_dir``, if given, advance the event-time clock.
-    """
-    session = monitor_session(spark)
-    feed, heartbeat = _feed_and_heartbeat(session, feed_path, heartbeat_dir, max_files_per_trigger)
-    stream = mn.cancellation_alert_stream(fd.with_heartbeat(feed, heartbeat), lateness=lateness)
-    alerts = _epoch_sink(f"{out_dir}/alerts", alert_rows)
-    log = _epoch_sink(f"{out_dir}/alert_log", alert_log_rows)
-
-    def sink(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            alerts(batch, epoch_id)
-            log(batch, epoch_id)
-        finally:
-            batch.unpersist()
-
-    return start_sink(stream, sink, checkpoint, available_now)
-
-
 def read_epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All committed micro-batch outputs under ``path`` (empty before the first)."""
     if not storage.has_data(spark, path):
@@ -162,15 +127,6 @@ def read_epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.parquet(path).select(*cols)
 
 
-def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_epochs(spark, f"{out_dir}/alerts", "tick timestamp, cancellations bigint, fired boolean")
-
-
-def read_alert_log(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_epochs(spark, f"{out_dir}/alert_log",
-                       "alert_name string, evaluated_at timestamp, cancellations bigint, fired boolean")
-
-
 # ------------------------------------------------------------ daily activity
 
 def start_daily_activity(spark: SparkSession, feed_path: str, out_dir: str, checkpoint: str,

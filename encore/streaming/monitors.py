@@ -1,161 +1,20 @@
-"""Streaming monitors of the change feed: cancellation alerts and daily activity.
+"""Streaming daily activity of the change feed.
 
-Both are chains of event-time stateful operators in append mode, so each
-output row is emitted once, when the watermark shows that no more rows can
-change it. The allowed lateness is a parameter (at least the feed's worst
-landing delay).
-
-Cancellation alert:
-
-1. per order, the earliest cancellation (``transformWithStateInPandas``;
-   an order is emitted once, when the watermark passes its earliest
-   cancellation, and remembered so that it never counts twice);
-2. cancellations per 5-minute bucket;
-3. a 24-hour window sliding by 5 minutes over the buckets: the window
-   ending at tick ``t`` holds the cancellations in ``[t - 24h, t)``.
-
-Each row falls in one bucket, and only the bucket counts are spread over
-the 288 windows of a day.
-
-Daily activity: changes deduplicated by id within the watermark, rolled up
-per (day, order), then per day.
+A chain of event-time stateful operators in append mode: changes are deduplicated by id within the watermark, rolled up
+per (day, order), then per day. Each day is emitted once, when the watermark shows that no more rows can change it. The
+allowed lateness is a parameter (at least the feed's worst landing delay).
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import (
-    ExpiredTimerInfo,
-    StatefulProcessor,
-    StatefulProcessorHandle,
-    TimerValues,
-)
 
 from encore.functions.columns import CANCELED, DELIVERED
-from encore.session import ship_package
 
 LATENESS = "7 days"
-STEP = "5 minutes"
-WINDOW = "24 hours"
-THRESHOLD = 10
 CREATED = "created"
 
-FIRST_CANCELLATION_SCHEMA = "order_id string, canceled_at timestamp"
-
-
-CLOCK_PREFIX = "~clock-"
-CLOCK_KEYS = 64
-
-
-class EarliestCancellation(StatefulProcessor):
-    """Emit each order once, at its earliest cancellation, after the watermark passes it.
-
-    Clock keys (``~clock-<n>``) carry the feed's other rows; each emits its
-    latest time as a row without order, so the output's event time, and with
-    it the downstream watermark, follows the whole feed and not only the
-    cancellations.
-    """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.state = handle.getValueState("earliest", "canceled_at timestamp, emitted boolean")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame],
-                        timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        earliest = None
-        for pdf in rows:
-            low = pdf["updated_at"].max() if str(key[0]).startswith(CLOCK_PREFIX) \
-                else pdf["updated_at"].min()
-            if pd.notna(low) and (earliest is None or
-                                  (low > earliest if str(key[0]).startswith(CLOCK_PREFIX)
-                                   else low < earliest)):
-                earliest = low
-        if earliest is None:
-            return iter([])
-        if str(key[0]).startswith(CLOCK_PREFIX):
-            if _ms(earliest) <= timerValues.getCurrentWatermarkInMs():
-                return iter([])
-            return iter([pd.DataFrame({"order_id": pd.Series([None], dtype=object),
-                                       "canceled_at": [pd.Timestamp(earliest)]})])
-        if self.state.exists():
-            stored, emitted = self.state.get()
-            if emitted:
-                return iter([])
-            stored = pd.Timestamp(stored)
-            if stored <= earliest:
-                return iter([])
-            self.handle.deleteTimer(_ms(stored))
-        self.state.update((earliest.to_pydatetime(), False))
-        self.handle.registerTimer(_ms(earliest))
-        return iter([])
-
-    def handleExpiredTimer(self, key, timerValues: TimerValues,
-                           expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
-        if not self.state.exists():
-            return iter([])
-        stored, emitted = self.state.get()
-        if emitted:
-            return iter([])
-        self.state.update((stored, True))
-        return iter([pd.DataFrame({"order_id": [key[0]], "canceled_at": [pd.Timestamp(stored)]})])
-
-    def close(self) -> None:
-        pass
-
-
-def _ms(ts) -> int:
-    stamp = pd.Timestamp(ts)
-    if stamp.tzinfo is None:
-        stamp = stamp.tz_localize("UTC")
-    return int(stamp.value // 1_000_000)
-
-
-def first_cancellations(feed: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Stream of (order, earliest cancellation), each order once, plus clock rows.
-
-    Clock rows have a NULL ``order_id``. The feed's other rows, heartbeat
-    rows included, are spread over ``CLOCK_KEYS`` keys, so no single task
-    receives them all.
-    """
-    ship_package(feed.sparkSession)
-    # The processor is also checked by a Python process on the driver that
-    # does not see the shipped package, so its module travels by value.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    watched = feed.withWatermark("updated_at", lateness)
-    is_cancel = (F.col("order_status") == F.lit(CANCELED)) & F.col("order_id").isNotNull() \
-        & F.col("update_id").isNotNull()
-    clock = F.concat(F.lit(CLOCK_PREFIX), F.pmod(F.xxhash64("updated_at", "update_id"),
-                                                 F.lit(CLOCK_KEYS)).cast("string"))
-    keyed = watched.select(
-        F.when(is_cancel, F.col("order_id")).otherwise(clock).alias("key"), "updated_at")
-    return keyed.groupBy("key").transformWithStateInPandas(
-        statefulProcessor=EarliestCancellation(),
-        outputStructType=FIRST_CANCELLATION_SCHEMA,
-        outputMode="append",
-        timeMode="EventTime",
-        eventTimeColumnName="canceled_at",
-    )
-
-
-def cancellation_alert_stream(feed: DataFrame, lateness: str = LATENESS, step: str = STEP,
-                              window: str = WINDOW, threshold: int = THRESHOLD) -> DataFrame:
-    """Stream of (tick, cancellations, fired) for every tick with a cancellation in its window."""
-    firsts = first_cancellations(feed, lateness)
-    buckets = firsts.groupBy(F.window("canceled_at", step).alias("bucket")).agg(
-        F.count("order_id").alias("n"))
-    ticks = buckets.groupBy(
-        F.window(F.window_time("bucket"), window, step).alias("span")).agg(
-        F.sum("n").cast("long").alias("cancellations"))
-    return ticks.where(F.col("cancellations") > 0).select(
-        F.col("span.end").alias("tick"), "cancellations",
-        (F.col("cancellations") > F.lit(threshold)).alias("fired"))
-
 
 def daily_activity_stream(feed: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Stream of per-day change activity, each day emitted once it is closed."""

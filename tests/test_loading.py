@@ -227,3 +227,24 @@ def test_lookback_rereads_recent_changes(spark, workdir):
     assert table(spark, store)["o3"]["order_status"] == "canceled"
     mark, _ = state(spark, store)
     assert (mark.month, mark.day) == (3, 5)
+
+
+def test_history_is_not_read_again(spark, workdir, monkeypatch):
+    """A new run takes mark and row count from the state; only a state that lags the log makes it read the log."""
+    store = ld.OrderStore(workdir)
+    run_all(spark, store)
+    whole = ld.pipeline_log(spark, store, batch_id=1)
+    assert whole.done.batch_id == 1
+    real, read = ld.read_log, []
+    monkeypatch.setattr(ld, "read_log", lambda *args: read.append(1) or real(*args))
+    assert ld.pipeline_log(spark, store, batch_id=2) == ld.PipelineLog(2, whole.mark, whole.rows_loaded, None)
+    assert not read
+
+    def stop(name):
+        if name == "state":
+            raise RuntimeError(name)
+    more = b.orders(spark, [("z", "c1", "shipped", "2018-05-01", None)])
+    with pytest.raises(RuntimeError):
+        ld.run_order_load(spark, store, more, 2, RUN_AT, rule="export", on_step=stop)
+    late = ld.pipeline_log(spark, store, batch_id=3)
+    assert read and (late.runs, late.rows_loaded) == (3, whole.rows_loaded + 1)

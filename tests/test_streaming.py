@@ -12,6 +12,7 @@ from encore.plans import loading as ld
 from encore.plans import monitoring as mo
 from encore.plans import orders as od
 from encore.sources.tables import read_table
+from encore.streaming import cancellation_alerts as ca
 from encore.streaming import feed as fd
 from encore.streaming import jobs as sj
 from encore.streaming.order_load import run_backfill
@@ -72,14 +73,53 @@ def _backfill(spark, data_dir, workdir, start):
     sj.run_available(start, spark, feed, workdir, f"{workdir}/checkpoint", heartbeat)
 
 
+def sorted_rows(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
 def test_streaming_alerts_equal_batch(spark, sf0001, workdir):
-    _backfill(spark, sf0001, workdir, sj.start_cancellation_alerts)
-    got = sorted(tuple(r) for r in sj.read_alerts(spark, workdir).collect())
-    want = sorted(tuple(r) for r in mo.cancellation_alerts(read_table(spark, sf0001, "order_updates"))
-                  .collect())
-    assert got == want and len(got) > 0
-    log = sj.read_alert_log(spark, workdir).collect()
-    assert sorted(r["evaluated_at"] for r in log) == sorted(r[0] for r in want if r[2])
+    """One file at a time, a restart, then the end of the feed."""
+    source, checkpoint = f"{workdir}/feed", f"{workdir}/checkpoint"
+    weeks = feed_weeks(spark, sf0001, days_per_file=14)
+
+    def run(files):
+        for i in files:
+            weeks[i].coalesce(1).write.mode("overwrite").parquet(f"{source}/week_{i:03d}")
+        query = ca.start_cancellation_alerts(spark, source, workdir, checkpoint, available_now=True,
+                                             max_files_per_trigger=1)
+        query.awaitTermination()
+
+    want = mo.cancellation_alerts(read_table(spark, sf0001, "order_updates"))
+    run(range(2))
+    early = sorted_rows(ca.read_alerts(spark, workdir))
+    assert early and set(early) < set(sorted_rows(want))
+    run(range(2, len(weeks)))
+    ca.close_alerts(spark, workdir)
+    assert sorted_rows(ca.read_alerts(spark, workdir)) == sorted_rows(want)
+    log = ca.read_alert_log(spark, workdir).collect()
+    assert sorted(r["evaluated_at"] for r in log) == sorted(r["tick"] for r in want.where("fired").collect())
+
+
+def test_earlier_cancellation_moves_the_order(spark, workdir):
+    """Made-up changes: a second, earlier cancellation of an order arrives after the first was counted."""
+    def rows(*changes):
+        return spark.createDataFrame([(i, o, "c", s, None, None, None, None, None, t, t) for i, o, s, t in changes],
+                                     fd.FEED_SCHEMA)
+    at = lambda day, hour: dt.datetime(2018, 3, day, hour, tzinfo=UTC)
+    step = ca.evaluate_alerts(workdir)
+    batches = [rows((1, "a", "canceled", at(5, 10)), (2, "b", "canceled", at(5, 11)), (3, None, "canceled", at(5, 9))),
+               rows((4, "a", "canceled", at(4, 10)), (1, "a", "canceled", at(5, 10))),
+               rows((5, "c", "shipped", at(20, 0))), rows((6, "d", "canceled", at(21, 0)), (7, "a", "canceled", at(21, 1)))]
+    for epoch, batch in enumerate(batches):
+        step(batch, epoch)
+        step(batch, epoch)
+        if epoch == 2:
+            assert len(ca.read_alerts(spark, workdir).collect()) == 288 + 288
+    ca.close_alerts(spark, workdir)
+    together = batches[0]
+    for batch in batches[1:]:
+        together = together.union(batch)
+    assert sorted_rows(ca.read_alerts(spark, workdir)) == sorted_rows(mo.cancellation_alerts(together))
 
 
 def test_streaming_activity_equals_batch(spark, sf0001, workdir):
