@@ -86,7 +86,7 @@ def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 _POWERS: list[np.ndarray] = [np.ones(1, U64), np.ones(1, U64)]
 
 
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers 0 to n - 1 of the base and of its inverse, modulo 2**64."""
     if len(_POWERS[0]) < n:
         for i, base in enumerate((BASE, BASE_INVERSE)):
@@ -110,7 +110,7 @@ class SpanHashes:
     """Hashes of arbitrary spans of a byte array, equal for equal bytes wherever they stand."""
 
     def __init__(self, data: np.ndarray):
-        power, self.inverse = _powers(len(data) + 1)
+        power, self.inverse = powers(len(data) + 1)
         self.sums = np.zeros(len(data) + 1, U64)
         np.cumsum(BYTE_CODES[data] * power[:-1], out=self.sums[1:])
 

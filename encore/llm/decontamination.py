@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.llm.blocks import U64, covered, per_text, sequence_hashes, utf8_bytes, with_result, word_hashes
+from encore.llm.blocks import U64, covered, mix, powers, sequence_hashes, utf8_bytes, with_result, word_hashes
 from encore.session import checkpoint_root
 
 WINDOW = 10
@@ -36,6 +36,18 @@ FOUND = T.StructType([
 ])
 
 
+class SequenceHashes:
+    """Hashes of arbitrary spans of words, equal for equal words wherever they stand."""
+
+    def __init__(self, words: np.ndarray):
+        power, self.inverse = powers(len(words) + 1)
+        self.sums = np.append(U64(0), np.cumsum(words * power[:-1]))
+
+    def __call__(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+        return mix((self.sums[starts + lengths] - self.sums[starts]) * self.inverse[starts]
+                   + np.asarray(lengths).astype(U64))
+
+
 class BenchmarkSuffixes:
     """The words of a block of benchmark items, and the suffixes to look up.
 
@@ -55,7 +67,15 @@ class BenchmarkSuffixes:
         self.stop = bounds[1:][item]
         size = np.minimum(window, lengths)[item]
         whole = start + size <= self.stop
-        self.start, self.size, self.item = start[whole], size[whole], item[whole]
+        self.start, self.size, item = start[whole], size[whole], item[whole]
+        # Suffixes in the order of their windows, and the items that hold each window.
+        self.hashes = SequenceHashes(self.words)
+        _, self.first, group = np.unique(self.hashes(self.start, self.size), return_index=True, return_inverse=True)
+        self.by_window = np.argsort(group, kind="stable")
+        self.bounds = np.searchsorted(group[self.by_window], np.arange(len(self.first) + 1))
+        held = np.unique(group * (len(ids) + 1) + self.same[item])
+        self.items = held % (len(ids) + 1)
+        self.item_bounds = np.searchsorted(held // (len(ids) + 1), np.arange(len(self.first) + 1))
         self.key = int(min(self.size.min(initial=window), 3))
         self.heads = np.unique(sequence_hashes(self.words, self.key)[self.start]) if len(self.start) else None
 
@@ -77,9 +97,39 @@ def _narrow(column: np.ndarray, low: np.ndarray, high: np.ndarray,
     return bound(False), bound(True)
 
 
+def spread(bounds: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions from ``bounds[g]`` to ``bounds[g + 1]`` of each group, and which of ``groups`` each belongs to."""
+    count = bounds[groups + 1] - bounds[groups]
+    each = np.repeat(np.arange(len(groups)), count)
+    return np.arange(len(each)) - np.repeat(np.cumsum(count) - count, count) + bounds[groups][each], each
+
+
+def _longest(hashes: SequenceHashes, place: np.ndarray, room: np.ndarray, window: np.ndarray,
+             bench: BenchmarkSuffixes) -> np.ndarray:
+    """Length of the longest match from each place, which matches ``window`` and has ``room`` words left in its text.
+
+    A place that matches an item for some length also does for every smaller one, so lengths are found by bisection.
+    """
+    suffix = bench.by_window[spread(bench.bounds, np.unique(window))[0]]
+    start, left = bench.start[suffix], bench.stop[bench.start[suffix]] - bench.start[suffix]
+    low = bench.size[bench.first[window]]
+    high = np.minimum(room, left.max(initial=0))
+    while len(live := np.flatnonzero(low < high)):
+        middle = (low[live] + high[live] + 1) >> 1
+        found = hashes(place[live], middle)
+        same = np.zeros(len(live), bool)
+        order = np.argsort(middle, kind="stable")
+        lengths, cuts = np.unique(middle[order], return_index=True)
+        for length, own in zip(lengths.tolist(), np.split(order, cuts[1:]), strict=True):
+            same[own] = np.isin(found[own], bench.hashes(start[left >= length], length))
+        low[live[same]] = middle[same]
+        high[live[~same]] = middle[~same] - 1
+    return low
+
+
 def matches(words: np.ndarray, bounds: np.ndarray,
             bench: BenchmarkSuffixes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All places of a block where a benchmark suffix matches: first word, full length, item."""
+    """All places of a block where a benchmark window matches: first word, length of the longest match, window."""
     none = np.zeros(0, np.int64)
     if bench.heads is None or len(words) < bench.key:
         return none, none, none
@@ -97,31 +147,21 @@ def matches(words: np.ndarray, bounds: np.ndarray,
     order = np.lexsort(columns[::-1])
     suffixes, stop = places[order], stop[order]
     columns = [column[order] for column in columns]
-    query = np.arange(len(bench.start))
-    low, high = np.zeros(len(query), np.int64), np.full(len(query), len(suffixes))
+    window = np.arange(len(bench.first))
+    low, high = np.zeros(len(window), np.int64), np.full(len(window), len(suffixes))
     done = []
     for i in range(depth):
-        low, high = _narrow(columns[i], low, high, bench.words[bench.start[query] + i])
+        low, high = _narrow(columns[i], low, high, bench.words[bench.start[bench.first[window]] + i])
         some = low < high
-        query, low, high = query[some], low[some], high[some]
-        full = bench.size[query] == i + 1
-        done.append((query[full], low[full], high[full]))
-        query, low, high = query[~full], low[~full], high[~full]
-    query, low, high = (np.concatenate(part) for part in zip(*done, strict=True))
-    count = high - low
-    each = np.repeat(np.arange(len(query)), count)
-    rank = low[each] + np.arange(len(each)) - np.repeat(np.cumsum(count) - count, count)
-    place, limit = suffixes[rank], stop[rank]
-    start, length = bench.start[query][each], bench.size[query][each].copy()
-    item, item_stop = bench.item[query][each], bench.stop[bench.start[query]][each]
-    growing = np.arange(len(place))
-    while len(growing):
-        a, b = place[growing] + length[growing], start[growing] + length[growing]
-        inside = (a < limit[growing]) & (b < item_stop[growing])
-        growing, a, b = growing[inside], a[inside], b[inside]
-        growing = growing[words[a] == bench.words[b]]
-        length[growing] += 1
-    return place, length, item
+        window, low, high = window[some], low[some], high[some]
+        full = bench.size[bench.first[window]] == i + 1
+        done.append((window[full], low[full], high[full]))
+        window, low, high = window[~full], low[~full], high[~full]
+    window, low, high = (np.concatenate(part) for part in zip(*done, strict=True))
+    each = np.repeat(np.arange(len(window)), high - low)
+    rank = np.arange(len(each)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + low[each]
+    place = suffixes[rank]
+    return place, _longest(SequenceHashes(words), place, stop[rank] - place, window[each], bench), window[each]
 
 
 def _lists(values: np.ndarray, owner: np.ndarray, count: int, kind: pa.DataType) -> pa.Array:
@@ -133,7 +173,7 @@ def _lists(values: np.ndarray, owner: np.ndarray, count: int, kind: pa.DataType)
 def _scan(column: pa.Array, bench: BenchmarkSuffixes) -> pa.Array:
     data, offsets = utf8_bytes(column)
     _, _, words, bounds = word_hashes(data, offsets, LETTERS_DIGITS, lower=True)
-    place, length, item = matches(words, bounds, bench)
+    place, length, window = matches(words, bounds, bench)
     hit = covered(place, place + length, len(words))
     edge = np.zeros(len(hit) + 1, bool)
     edge[bounds] = True
@@ -142,7 +182,9 @@ def _scan(column: pa.Array, bench: BenchmarkSuffixes) -> pa.Array:
     count = len(column)
     run_text = np.searchsorted(bounds, first, "right") - 1
     text = np.searchsorted(bounds, place, "right") - 1
-    found = np.unique(text * (len(bench.ids) + 1) + bench.same[item])
+    seen = np.unique(text * (len(bench.first) + 1) + window) if len(text) else text
+    item, each = spread(bench.item_bounds, seen % (len(bench.first) + 1))
+    found = np.unique(seen[each] // (len(bench.first) + 1) * (len(bench.ids) + 1) + bench.items[item])
     owner, item = found // (len(bench.ids) + 1), found % (len(bench.ids) + 1)
     longest = np.zeros(count, np.int64)
     np.maximum.at(longest, text, length)

@@ -34,12 +34,11 @@ def join_levels(left: DataFrame, right: DataFrame, names: Sequence[str], how: st
     return left.join(renamed, same, how).drop(*[f"_right_{name}" for name in names])
 
 
-def weight_of(level: Column, weights: Mapping[str, float], default: float = 1.0) -> Column:
-    """The weight named for a group, or the default."""
-    if not weights:
-        return F.lit(float(default))
-    table = F.create_map(*[F.lit(x) for pair in weights.items() for x in (pair[0], float(pair[1]))])
-    return F.coalesce(table[F.coalesce(level, F.lit(""))], F.lit(float(default)))
+def weight_of(level: Column, weights: Mapping[str | None, float]) -> Column:
+    """The weight named for a group, or that of all other groups, named None; 1 without either."""
+    other = F.lit(float(weights.get(None, 1.0)))
+    named = [F.lit(x) for name, weight in weights.items() if name is not None for x in (name, float(weight))]
+    return F.coalesce(F.create_map(*named)[F.coalesce(level, F.lit(""))], other) if named else other
 
 
 def fill_by_weight(children: DataFrame, parent: Sequence[str]) -> DataFrame:
@@ -63,7 +62,7 @@ def fill_by_weight(children: DataFrame, parent: Sequence[str]) -> DataFrame:
             .withColumn("budget", F.col("_share")).drop("_fill", "_given", "_open", "_full", "_share"))
 
 
-def leaf_budgets(leaves: DataFrame, weights: Sequence[Mapping[str, float]], budget: float | None,
+def leaf_budgets(leaves: DataFrame, weights: Sequence[Mapping[str | None, float]], budget: float | None,
                  max_epochs: float) -> DataFrame:
     """Budget of every leaf. ``leaves`` has columns level_0, level_1 and so on, ``docs`` and ``tokens``.
 
@@ -71,7 +70,9 @@ def leaf_budgets(leaves: DataFrame, weights: Sequence[Mapping[str, float]], budg
     """
     levels = [c for c in leaves.columns if c.startswith("level_")]
     total = F.sum("tokens").over(Window.partitionBy(F.lit(0))).cast("double")
-    result = leaves.withColumn("_leaf_room", F.col("tokens") * float(max_epochs))
+    # What stands below a weight of 0 gives nothing, so it is no room of its ancestors either.
+    least = F.least(F.lit(1.0), *[weight_of(F.col(level), named) for level, named in zip(levels, weights, strict=True)])
+    result = leaves.withColumn("_leaf_room", F.when(least > 0, F.col("tokens") * float(max_epochs)).otherwise(0.0))
     top = leaves.groupBy(levels[0]).agg(F.sum("tokens").alias("tokens"))
     nodes = top.withColumn("budget", total if budget is None else F.lit(float(budget))).drop("tokens")
     for depth, _ in enumerate(levels):
@@ -84,13 +85,13 @@ def leaf_budgets(leaves: DataFrame, weights: Sequence[Mapping[str, float]], budg
     return join_levels(result, nodes, levels).drop("_leaf_room")
 
 
-def mix_sources(documents: DataFrame, levels: Sequence[Column], weights: Sequence[Mapping[str, float]],
+def mix_sources(documents: DataFrame, levels: Sequence[Column], weights: Sequence[Mapping[str | None, float]],
                 tokens: Column, budget: float | None = None, max_epochs: float = 4.0, seed: int = 1,
                 text: str = "text", doc_id: str = "doc_id", into: str = "mixture") -> DataFrame:
     """Choose documents so that the groups' tokens follow the target weights.
 
-    ``levels`` are the tree's levels from the top, ``weights`` the weight of each group by level (1 if not named; a
-    group of weight 0 gives nothing), ``tokens`` the size of a document. Returns the chosen documents with their columns
+    ``levels`` are the tree's levels from the top, ``weights`` the weight of each group by level (others have the
+    weight of None, or 1; a group of weight 0 gives nothing), ``tokens`` the size of a document. Returns the chosen documents with their columns
     and the struct ``into``: the leaf's levels, ``tokens`` and ``copies``, the number of epochs that hold the document.
     It replaces a column of that name.
 

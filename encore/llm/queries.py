@@ -24,7 +24,8 @@ from encore.llm.token_files import read_token_digests, write_token_files
 from encore.session import new_workspace, ship_package
 from encore.sources.tables import table_path
 
-MIXTURE_WEIGHTS = [{"crawled": 0.6, "curated": 0.4}, {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}, {}]
+# Weights by domain, language and source. None stands for all groups without a weight of their own.
+MIXTURE_WEIGHTS = [{"crawled": 0.6, "curated": 0.4}, {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15, None: 0.05}, {}]
 END_ID = 2
 
 

@@ -135,11 +135,24 @@ def test_benchmark_passages(spark, documents, rows, index_bytes):
         value = row["contamination"]
         places = {i for a, b in zip(value["starts"], value["ends"], strict=True) for i in range(a, b)}
         assert (value["n_words"], places, sorted(value["items"])) == (len(text), hit, sorted(names))
+        longest = value["longest"]
+        held = lambda n: any(shared in " ".join(["", *lower(content), ""]) for _, content in items
+                             for i in range(len(text) - n + 1) for shared in [" ".join(["", *text[i:i + n], ""])])
+        assert longest == 0 if not hit else held(longest) and not held(longest + 1)
     clean = drop_contaminated(documents, benchmark)
     assert clean.columns == documents.columns
     assert clean.count() == sum(not row["contamination"]["items"] for row in found)
 
 
+def test_passages_of_repetitive_texts(spark):
+    documents = spark.createDataFrame([(1, "w " * 100_000), (2, "a b " * 5000 + "c"), (3, "w " * 9)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([("one", "w " * 1000), ("two", "b a " * 500), ("same", "x " + "w " * 40)],
+                                      "item_id string, text string")
+    found = {r["doc_id"]: r["contamination"] for r in find_benchmark_passages(documents, benchmark).collect()}
+    assert [(v["starts"], v["ends"], sorted(v["items"]), v["longest"]) for _, v in sorted(found.items())] == [
+        ([0], [100_000], ["one", "same"], 1000), ([0], [10_000], ["two"], 1000), ([], [], [], 0)]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     benchmark = spark.createDataFrame([], "item_id long, text string")
