@@ -9,6 +9,7 @@ number. ``exchange`` groups those rows by partition.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -45,6 +46,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
+_LIBC = ctypes.CDLL(None)
+
+
+def free_memory() -> None:
+    """Return freed memory to the system. A worker lives on after its task and would keep it."""
+    pa.default_memory_pool().release_unused()
+    if hasattr(_LIBC, "malloc_trim"):
+        _LIBC.malloc_trim(0)
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch], text: str | int = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of each piece stay near BLOCK_BYTES; a longer text is a piece of its own."""
     for batch in batches:
@@ -59,6 +70,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch], text: str | int = "text") ->
             stop = min(max(stop, at + 1), at + BLOCK_TEXTS, batch.num_rows)
             yield batch.slice(at, stop - at)
             at = stop
+    free_memory()
 
 
 def utf8_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -140,7 +152,12 @@ def sequence_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
 def exchange(packed: DataFrame, reduce: Callable[[pa.Table], Iterator[pa.RecordBatch] | pa.Table],
              schema: str, part: str = "part") -> DataFrame:
     """Give each partition's packed rows to ``reduce`` together."""
-    return packed.groupBy(part).applyInArrow(reduce, schema)
+
+    def run(table: pa.Table) -> pa.Table:
+        free_memory()
+        return reduce(table)
+
+    return packed.groupBy(part).applyInArrow(run, schema)
 
 
 def joined(column: pa.ChunkedArray, dtype: type) -> np.ndarray:

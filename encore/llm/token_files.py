@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from encore.llm.blocks import U64, SpanHashes, shuffle_partitions, text_blocks, utf8_bytes
+from encore.llm.blocks import U64, SpanHashes, free_memory, shuffle_partitions, text_blocks, utf8_bytes
 
 BLOCK = 256
 # Ids in a word by selector; each is 60 // count bits wide.
@@ -157,7 +157,9 @@ class PieceEncoder:
 @lru_cache(maxsize=1)
 def worker_encoder(model: str) -> PieceEncoder:
     """The encoder of this Python worker, which keeps its pieces from one task to the next."""
-    return PieceEncoder(model)
+    encoder = PieceEncoder(model)
+    free_memory()
+    return encoder
 
 
 def encode_words(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
