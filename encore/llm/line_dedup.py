@@ -5,8 +5,10 @@ by its segments. It looks for the segments of lines that are as long or a little
 a segment can stand. Lines that meet at a segment are compared with a bit-parallel edit distance that computes only
 the band of cells within the limit, for many pairs at once.
 
-Lines that meet are compared only if few of their bytes can differ: each edit changes the parity of at most two byte
-counts. Lines are UTF-8 bytes, and so are edits.
+A line needs only one earlier neighbour. It is therefore offered the earliest few lines at each of its segments first.
+Lines without a neighbour among those are offered further ones, eight times as many each time, until none is left. Lines
+that meet are compared only if few of their bytes can differ: each edit changes the parity of at most two byte counts.
+Lines are UTF-8 bytes, and so are edits.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from encore.llm.blocks import (NOT_WHITE, U64, SpanHashes, exchange, joined, mix, runs, shuffle_partitions, split_by,
                                text_blocks, utf8_bytes)
@@ -24,6 +27,11 @@ from encore.session import checkpoint_root
 
 DISTANCE = 2
 LEAST_BYTES = 20
+# How many earlier lines at a segment a line is offered at first, and by what factor that grows.
+OFFERED = 16
+GROWTH = 8
+
+ENTRY = "key long, probe boolean, line long, parity long, doc long, number int"
 
 
 def _lines(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, SpanHashes]:
@@ -76,12 +84,16 @@ def byte_parities(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nd
 
 
 def _send_keys(batches: Iterator[pa.RecordBatch], distance: int, least: int, parts: int) -> Iterator[pa.RecordBatch]:
+    """Every line's segment keys with its hash, byte parities and first place in the block, packed by part."""
     for block in text_blocks(batches):
-        data, _, start, end, spans = _lines(block.column("text"))
-        long = end - start >= least
+        data, offsets, start, end, spans = _lines(block.column("text"))
+        text = np.searchsorted(offsets, start, "right") - 1
+        number = np.arange(len(start)) - np.searchsorted(start, offsets[:-1])[text]
+        doc = block.column("doc").to_numpy(zero_copy_only=False)[text]
+        long = np.flatnonzero(end - start >= least)
+        long = long[np.lexsort((number[long], doc[long]))]
         lines, first = np.unique(spans(start[long], end[long]), return_index=True)
-        start, end = start[long][first], end[long][first]
-        parities = byte_parities(data, start, end)
+        start, end, doc, number = (x[long][first] for x in (start, end, doc, number))
         keys, owner, probes = [np.zeros(0, U64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)]
         for probe, which, key in segment_keys(spans, start, end, distance):
             keys.append(key)
@@ -91,14 +103,60 @@ def _send_keys(batches: Iterator[pa.RecordBatch], distance: int, least: int, par
         order, bounds = split_by((key % U64(parts)).astype(np.int64), parts)
         # The lowest bit of a key says whether it is a probe.
         rest = ((key >> U64(32)).astype(np.uint32) & np.uint32(0xFFFFFFFE)) | probe
-        rows = [(part, rest[i].tobytes(), lines[owner[i]].tobytes(), parities[owner[i]].tobytes())
+        sent = (lines, byte_parities(data, start, end), doc.astype(np.int64), number.astype(np.int32))
+        rows = [(part, rest[i].tobytes(), *(x[owner[i]].tobytes() for x in sent))
                 for part in range(parts) if len(i := order[bounds[part]:bounds[part + 1]])]
-        yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(
-            (pa.int32(), pa.binary(), pa.binary(), pa.binary()))], names=["part", "keys", "lines", "parities"])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([row[i] for row in rows], pa.binary() if i else pa.int32()) for i in range(6)],
+            names=["part", "keys", "lines", "parities", "docs", "numbers"])
+
+
+def _offer(entries: dict[str, np.ndarray], distance: int, skip: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (line, earlier line), and which entries belong to a key where some line has more to be offered.
+
+    An entry is offered those of the other kind with its key that first stand earlier: ``count`` of them after the
+    earliest ``skip``. Only entries marked ``open`` are offered any.
+    """
+    size = len(entries["key"])
+    order = np.lexsort((entries["number"], entries["doc"]))
+    doc, number = entries["doc"][order], entries["number"][order]
+    rank = np.zeros(size, np.int64)
+    rank[order[1:]] = np.cumsum((doc[1:] != doc[:-1]) | (number[1:] != number[:-1]))
+    _, group = np.unique(entries["key"], return_inverse=True)
+    # Sorting these numbers sorts by key, then by first place.
+    at = group * (size + 1) + rank
+    more = np.zeros(size, bool)
+    found = [np.zeros((0, 2), np.int64)]
+    for kind in (False, True):
+        others = np.flatnonzero(entries["probe"] != kind)
+        others = others[np.argsort(at[others])]
+        asking = np.flatnonzero((entries["probe"] == kind) & entries["open"])
+        low = np.searchsorted(at[others], group[asking] * (size + 1)) + skip
+        high = np.searchsorted(at[others], at[asking])
+        more[asking] = high > low + count
+        some = np.clip(high - low, 0, count)
+        total = np.cumsum(some)
+        begin = 0
+        while begin < len(asking):
+            stop = max(begin + 1, int(np.searchsorted(total, total[begin] + 1_000_000)))
+            n = some[begin:stop]
+            i = np.repeat(asking[begin:stop], n)
+            j = others[np.repeat(low[begin:stop] - np.cumsum(n) + n, n) + np.arange(int(n.sum()))]
+            alike = np.bitwise_count(entries["parity"][i] ^ entries["parity"][j]) <= 2 * distance
+            found.append(np.unique(np.stack([entries["line"][i[alike]], entries["line"][j[alike]]], 1), axis=0))
+            begin = stop
+    return np.unique(np.concatenate(found), axis=0), np.bincount(group[more], minlength=size)[group] > 0
+
+
+def _offered(pairs: np.ndarray, entries: dict[str, np.ndarray], left: np.ndarray) -> pa.Table:
+    """Pairs as rows with ``a`` and ``b``, then the entries still needed as rows with the other columns."""
+    columns = {name: pa.array(np.ascontiguousarray(pairs[:, i])) for i, name in enumerate("ab")}
+    rest = {name: pa.array(entries[name][left]) for name in ("key", "probe", "line", "parity", "doc", "number")}
+    return pa.concat_tables([pa.table(columns), pa.table(rest)], promote_options="default")
 
 
 def _meet(table: pa.Table, distance: int) -> pa.Table:
-    """Pairs of different lines where one probes a segment of the other and few byte parities differ."""
+    """Unpack one part's keys and offer every line its first few earlier lines."""
     keys = joined(table["keys"], np.uint32)
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
@@ -106,31 +164,28 @@ def _meet(table: pa.Table, distance: int) -> pa.Table:
     # Only keys that hold both kinds of entries can make a pair.
     low, high = np.searchsorted(group, group), np.searchsorted(group, group, "right")
     mixed = (high - low > 1) & (keys[low] != keys[np.maximum(high, 1) - 1]) if len(keys) else np.zeros(0, bool)
-    keys, lines = keys[mixed], joined(table["lines"], np.int64)[order[mixed]]
-    parities = joined(table["parities"], np.uint32)[order[mixed]]
-    order = np.lexsort((lines, keys))
-    keys, lines, parities = keys[order], lines[order], parities[order]
+    keys, order = keys[mixed], order[mixed]
+    lines, docs, numbers = (joined(table[name], kind)[order] for name, kind in (
+        ("lines", np.int64), ("docs", np.int64), ("numbers", np.int32)))
+    parities = joined(table["parities"], np.uint32)[order]
+    # Of a line that several blocks sent, the first place counts.
+    order = np.lexsort((numbers, docs, lines, keys))
+    keys, lines = keys[order], lines[order]
     new = np.concatenate([[True], (keys[1:] != keys[:-1]) | (lines[1:] != lines[:-1])])[:len(keys)]
-    keys, lines, parities = keys[new], lines[new], parities[new]
-    probes = np.flatnonzero(keys & 1)
-    low, high = np.searchsorted(keys, keys[probes] - 1), np.searchsorted(keys, keys[probes] - 1, "right")
-    count = high - low
-    total = np.cumsum(count)
-    found = [np.zeros((0, 2), np.int64)]
-    at = 0
-    while at < len(probes):
-        stop = max(at + 1, int(np.searchsorted(total, total[at] + 1_000_000)))
-        some = count[at:stop]
-        i = np.repeat(probes[at:stop], some)
-        j = np.repeat(low[at:stop] - np.cumsum(some) + some, some) + np.arange(int(some.sum()))
-        alike = (lines[i] != lines[j]) & (np.bitwise_count(parities[i] ^ parities[j]) <= 2 * distance)
-        a, b = lines[i[alike]], lines[j[alike]]
-        a, b = np.minimum(a, b), np.maximum(a, b)
-        _, first = np.unique(mix(a.astype(U64) + mix(b.astype(U64))), return_index=True)
-        found.append(np.stack([a[first], b[first]], 1))
-        at = stop
-    pairs = np.unique(np.concatenate(found), axis=0)
-    return pa.table({"a": np.ascontiguousarray(pairs[:, 0]), "b": np.ascontiguousarray(pairs[:, 1])})
+    order, keys = order[new], keys[new]
+    part = table["part"][0].as_py()
+    entries = {"key": (keys >> 1).astype(np.int64) | part << 32, "probe": (keys & 1).astype(bool), "line": lines[new],
+               "parity": parities[order].astype(np.int64), "doc": docs[order], "number": numbers[order],
+               "open": np.ones(len(keys), bool)}
+    pairs, left = _offer(entries, distance, 0, OFFERED)
+    return _offered(pairs, entries, left)
+
+
+def _meet_again(table: pa.Table, distance: int, skip: int, count: int) -> pa.Table:
+    entries = {name: table[name].to_numpy() for name in (
+        "key", "probe", "line", "parity", "doc", "number", "open")}
+    pairs, left = _offer(entries, distance, skip, count)
+    return _offered(pairs, entries, left)
 
 
 def within_distance(left: list[bytes], right: list[bytes], most: int) -> np.ndarray:
@@ -178,7 +233,7 @@ def _verify(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.Rec
     for batch in batches:
         left, right = batch.column("left").to_pylist(), batch.column("right").to_pylist()
         keep = pa.array(within_distance(left, right, distance), pa.bool_())
-        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(keep)
+        yield pa.RecordBatch.from_arrays([batch.column("a")], names=["line"]).filter(keep)
 
 
 def _texts(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
@@ -192,26 +247,49 @@ def _texts(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordB
             names=["line", "bytes"])
 
 
-def near_lines(documents: DataFrame, text: str = "text", distance: int = DISTANCE,
-               least_bytes: int = LEAST_BYTES) -> DataFrame:
-    """Pairs ``a``, ``b`` of hashes of different lines at most ``distance`` edits apart, each pair once.
+def _order_numbers(rows: DataFrame) -> DataFrame:
+    """``doc`` and ``text``: numbers that sort as ``doc_id`` does, a null first."""
+    if isinstance(rows.schema["doc_id"].dataType, T.IntegralType):
+        return rows.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("doc"), "text")
+    ids = (rows.select(F.col("doc_id").alias("_id")).distinct().orderBy("_id")
+           .select("_id", F.monotonically_increasing_id().alias("doc")).checkpoint())
+    return rows.join(ids, rows["doc_id"].eqNullSafe(ids["_id"])).select("doc", "text")
+
+
+def lines_with_earlier_neighbour(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                                 distance: int = DISTANCE, least_bytes: int = LEAST_BYTES) -> DataFrame:
+    """Hashes, as ``line``, of the lines for which another line within ``distance`` edits first stands earlier.
 
     Lines shorter than ``least_bytes`` are not compared: a few edits make a different line of them.
     """
-    parts = shuffle_partitions(documents.sparkSession)
+    spark = documents.sparkSession
+    parts = shuffle_partitions(spark)
     if least_bytes < 2 * distance + 1:
         raise ValueError("least_bytes must be over twice the distance")
-    rows = documents.select(F.col(text).alias("text"))
+    checkpoint_root(spark)
+    rows = _order_numbers(documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")))
     keys = rows.mapInArrow(lambda batches: _send_keys(batches, distance, least_bytes, parts),
-                           "part int, keys binary, lines binary, parities binary")
-    checkpoint_root(documents.sparkSession)
-    pairs = exchange(keys, lambda table: _meet(table, distance), "a long, b long").distinct().checkpoint()
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
+                           "part int, keys binary, lines binary, parities binary, docs binary, numbers binary")
+    offered = exchange(keys, lambda table: _meet(table, distance), f"a long, b long, {ENTRY}").checkpoint()
+    asked = offered.select(F.explode(F.array("a", "b", "line")).alias("line")).where("line is not null").distinct()
     texts = (rows.mapInArrow(lambda batches: _texts(batches, least_bytes), "line long, bytes binary")
-             .join(asked, "line", "left_semi").groupBy("line").agg(F.first("bytes").alias("bytes")))
-    return (pairs.join(texts.select(F.col("line").alias("a"), F.col("bytes").alias("left")), "a")
-            .join(texts.select(F.col("line").alias("b"), F.col("bytes").alias("right")), "b")
-            .mapInArrow(lambda batches: _verify(batches, distance), "a long, b long"))
+             .join(asked, "line", "left_semi").groupBy("line").agg(F.first("bytes").alias("bytes")).checkpoint())
+    near, skip, count = None, 0, OFFERED
+    while True:
+        pairs = offered.where("a is not null").select("a", "b").distinct()
+        found = (pairs.join(texts.select(F.col("line").alias("a"), F.col("bytes").alias("left")), "a")
+                 .join(texts.select(F.col("line").alias("b"), F.col("bytes").alias("right")), "b")
+                 .mapInArrow(lambda batches: _verify(batches, distance), "line long").distinct().checkpoint())
+        near = found if near is None else near.union(found)
+        entries = offered.where("key is not null").drop("a", "b")
+        if entries.isEmpty():
+            return near.distinct()
+        skip, count = skip + count, count * GROWTH
+        # Lines that have their neighbour ask no more, but others may still be compared with them.
+        entries = entries.join(near.distinct().withColumn("_near", F.lit(True)), "line", "left").select(
+            (F.shiftright("key", 32)).alias("part"), *entries.columns, F.col("_near").isNull().alias("open"))
+        offered = exchange(entries, lambda table, skip=skip, count=count: _meet_again(table, distance, skip, count),
+                           f"a long, b long, {ENTRY}").checkpoint()
 
 
 def repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", distance: int = DISTANCE,
@@ -220,8 +298,8 @@ def repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
 
     Lines are numbered from 0 among those with a word. A line is repeated if it stands earlier in the corpus (by id,
     then number), or if a line within ``distance`` edits first stands earlier than it does. Null and empty texts have
-    no lines. Rows with equal ids are one document: each gets a row with the lines repeated in either. A null id comes
-    first. Other columns are ignored.
+    no lines. A null id comes first. Rows with equal ids share their places: a line is no repeat of one with the same
+    id and number, and each of the rows lists the numbers repeated in any of them. Other columns are ignored.
     """
     checkpoint_root(documents.sparkSession)
     rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
@@ -229,12 +307,8 @@ def repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     lines = rows.mapInArrow(_occurrences, f"doc_id {kind}, number int, line long").checkpoint()
     first = lines.groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("first"),
                                       F.count(F.lit(1)).alias("count"))
-    links = near_lines(documents, text, distance, least_bytes)
-    both = links.union(links.select("b", "a"))
-    place = first.select("line", "first")
-    near = (both.join(place.select(F.col("line").alias("b"), F.col("first").alias("other")), "b")
-            .groupBy("a").agg(F.min("other").alias("other")).withColumnRenamed("a", "line"))
-    judged = (first.join(near, "line", "left").withColumn("near", F.coalesce(F.col("other") < F.col("first"), F.lit(False)))
+    near = lines_with_earlier_neighbour(rows, distance=distance, least_bytes=least_bytes).withColumn("near", F.lit(True))
+    judged = (first.join(near, "line", "left").withColumn("near", F.col("near").isNotNull())
               .where("count > 1 or near").select("line", "first", "near"))
     here = F.struct("doc_id", "number")
     gone = (lines.join(judged, "line").where(F.col("near") | (here > F.col("first"))).groupBy("doc_id")

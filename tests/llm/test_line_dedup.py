@@ -62,3 +62,31 @@ def test_repeated_lines_match_brute_force(spark):
 def test_empty_table_and_cutting(spark):
     assert repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     assert without_lines("a\n\nb\nc", [1]) == "a\n\nc"
+
+
+def test_large_groups_null_ids_and_repeated_rows(spark):
+    # Made-up lines: near copies of one line, lines that share only their first words, and rows with equal or no ids.
+    rng = random.Random(4)
+    base = "the committee agreed on the following points for the next year"
+    rows = [(f"a{i:03}", changed(rng, base, rng.choice([1, 2, 4]))) for i in range(150)]
+    rows += [(f"b{i:03}", base[:40] + "".join(rng.sample("abcdefghijklmnopqrstuvwx", 22))) for i in range(150)]
+    rows += [(None, base), (None, base + "\n" + "x" * 30), ("a007", base + "es"), ("z", "x" * 30), ("z", "x" * 30)]
+    rng.shuffle(rows)
+    documents = spark.createDataFrame(rows, "doc_id string, text string")
+    places, first = [], {}
+    for key, text in rows:
+        for number, line in enumerate(text.split("\n")):
+            place = (key is not None, key or "", number)
+            places.append((place, line))
+            first[line] = min(first.get(line, place), place)
+    near = {line for line in first if any(
+        place < first[line] and abs(len(line) - len(other)) < 3 and edits(line, other) <= 2
+        for other, place in first.items())}
+    expected = {key: set() for key, _ in rows}
+    for place, line in places:
+        if line in near or first[line] < place:
+            expected[place[1] if place[0] else None].add(place[2])
+    got = repeated_lines(documents).collect()
+    assert len(got) == len(rows)
+    for row in got:
+        assert row["repeated"] == sorted(expected[row["doc_id"]]), row
