@@ -129,8 +129,8 @@ def scan_licenses(files: DataFrame, path: str = "path", text: str = "text", leas
     A file's own best notice decides; ``found_in`` is then the file itself. Otherwise it is the directory of the
     nearest licence file above, or in the same directory, and ``inherited`` is true. If neither exists the three are
     null and ``inherited`` is false. Several licence files in one directory: the most similar notice counts, then the
-    greatest name. A null path is a file at the top. Null and empty texts have no notice. Repeated rows each get a
-    row. Other columns are ignored. Whole texts are read.
+    greatest name. A null path is a file at the top. Null and empty texts have no notice. Every row is a file of its
+    own, also where paths are null or repeated. Other columns are ignored. Whole texts are read.
     """
     checkpoint_root(files.sparkSession)
     location = F.coalesce(F.col(path), F.lit(""))
@@ -141,16 +141,16 @@ def scan_licenses(files: DataFrame, path: str = "path", text: str = "text", leas
     parts = F.concat(F.split(rest, "\n"), F.split(rest, PARAGRAPH_END), F.split(rest, BLOCK_END), whole)
     parts = F.array_distinct(F.filter(parts, lambda part: part.rlike(NOTICE)))
     about = F.col(text).rlike(NOTICE)
-    own = files.select(F.col(path).alias("path"), location.alias("_at"), F.when(about, parts).alias("_parts"),
-                       F.when(about, tags).alias("_tags")).checkpoint()
-    notices = own.select("_at", F.explode("_parts").alias("text")).withColumn("notice", F.md5("text"))
+    own = files.select(F.monotonically_increasing_id().alias("_row"), F.col(path).alias("path"), location.alias("_at"),
+                       F.when(about, parts).alias("_parts"), F.when(about, tags).alias("_tags")).checkpoint()
+    notices = own.select("_row", "_at", F.explode("_parts").alias("text")).withColumn("notice", F.md5("text"))
     matched = match_templates(notices.groupBy("notice", "text").agg(F.count(F.lit(1)).alias("files")), least=least)
-    tagged = own.select("_at", F.explode("_tags").alias("tag")).select(
-        "_at", F.lit(1.0).alias("similarity"),
+    tagged = own.select("_row", "_at", F.explode("_tags").alias("tag")).select(
+        "_row", "_at", F.lit(1.0).alias("similarity"),
         F.regexp_replace("tag", r"-only\b|-or-later\b|\+", "").alias("license"))
     best = F.max(F.struct("similarity", "license")).alias("own")
-    found = (notices.select("_at", "notice").join(matched, "notice").select("_at", "similarity", "license")
-             .union(tagged).groupBy("_at").agg(best))
+    found = (notices.select("_row", "_at", "notice").join(matched, "notice")
+             .select("_row", "_at", "similarity", "license").union(tagged).groupBy("_row", "_at").agg(best))
     folder = F.regexp_replace("_at", "/?[^/]*$", "")
     holders = (found.where(F.col("_at").rlike(LICENSE_FILE)).groupBy(folder.alias("_folder"))
                .agg(F.max("own").alias("given")))
@@ -161,7 +161,7 @@ def scan_licenses(files: DataFrame, path: str = "path", text: str = "text", leas
     folders = own.select(folder.alias("_folder")).distinct().select("_folder", above).distinct()
     nearest = (folders.join(holders.withColumnRenamed("_folder", "_above"), "_above").groupBy("_folder")
                .agg(F.max(F.struct(F.length("_above"), "_above", "given")).alias("near")))
-    result = (own.select("path", "_at", folder.alias("_folder")).join(found, "_at", "left")
+    result = (own.select("_row", "path", "_at", folder.alias("_folder")).join(found.drop("_at"), "_row", "left")
               .join(nearest, "_folder", "left"))
     has_own, given = F.col("own").isNotNull(), F.coalesce("own", F.col("near")["given"])
     return result.select("path", given["license"].alias("license"), given["similarity"].alias("similarity"),
