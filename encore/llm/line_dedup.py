@@ -7,8 +7,8 @@ the band of cells within the limit, for many pairs at once.
 
 A line needs only one earlier neighbour. It is therefore offered the earliest few lines at each of its segments first.
 Lines without a neighbour among those are offered further ones, eight times as many each time, until none is left. Lines
-that meet are compared only if few of their bytes can differ: each edit changes the parity of at most two byte counts.
-Lines are UTF-8 bytes, and so are edits.
+that meet are compared only if few of their bytes can differ: each edit changes the parity of at most two counts of bytes
+and of four counts of neighbouring bytes. Lines are UTF-8 bytes, and so are edits.
 """
 
 from __future__ import annotations
@@ -74,13 +74,19 @@ def segment_keys(spans: SpanHashes, start: np.ndarray, end: np.ndarray,
 
 
 def byte_parities(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """For each span, whether each of 32 classes of bytes occurs an odd number of times, as bits.
+    """For each span with a byte, which classes of bytes and of neighbouring bytes occur an odd number of times.
 
-    An edit changes at most two of the bits.
+    The lower 32 bits stand for classes of bytes; an edit changes at most two of them. The upper 32 stand for classes of
+    two neighbouring bytes; an edit changes at most four.
     """
-    sums = np.zeros(len(data) + 1, np.uint32)
-    np.bitwise_xor.accumulate(np.uint32(1) << (data & 31).astype(np.uint32), out=sums[1:])
-    return sums[end] ^ sums[start]
+    single = (data & 31).astype(U64)
+    double = np.full(len(data), 32, U64)
+    wide = data.astype(np.uint32)
+    double[1:] += (wide[:-1] * np.uint32(0x9E3779B1) + wide[1:] * np.uint32(0x85EBCA6B)) >> np.uint32(27)
+    sums = np.zeros((2, len(data) + 1), U64)
+    for i, classes in enumerate((single, double)):
+        np.bitwise_xor.accumulate(U64(1) << classes, out=sums[i, 1:])
+    return (sums[0, end] ^ sums[0, start]) | (sums[1, end] ^ sums[1, start + 1])
 
 
 def _send_keys(batches: Iterator[pa.RecordBatch], distance: int, least: int, parts: int) -> Iterator[pa.RecordBatch]:
@@ -142,7 +148,9 @@ def _offer(entries: dict[str, np.ndarray], distance: int, skip: int, count: int)
             n = some[begin:stop]
             i = np.repeat(asking[begin:stop], n)
             j = others[np.repeat(low[begin:stop] - np.cumsum(n) + n, n) + np.arange(int(n.sum()))]
-            alike = np.bitwise_count(entries["parity"][i] ^ entries["parity"][j]) <= 2 * distance
+            differ = (entries["parity"][i] ^ entries["parity"][j]).view(U64)
+            alike = ((np.bitwise_count(differ & U64(0xFFFFFFFF)) <= 2 * distance)
+                     & (np.bitwise_count(differ >> U64(32)) <= 4 * distance))
             found.append(np.unique(np.stack([entries["line"][i[alike]], entries["line"][j[alike]]], 1), axis=0))
             begin = stop
     return np.unique(np.concatenate(found), axis=0), np.bincount(group[more], minlength=size)[group] > 0
@@ -165,9 +173,8 @@ def _meet(table: pa.Table, distance: int) -> pa.Table:
     low, high = np.searchsorted(group, group), np.searchsorted(group, group, "right")
     mixed = (high - low > 1) & (keys[low] != keys[np.maximum(high, 1) - 1]) if len(keys) else np.zeros(0, bool)
     keys, order = keys[mixed], order[mixed]
-    lines, docs, numbers = (joined(table[name], kind)[order] for name, kind in (
-        ("lines", np.int64), ("docs", np.int64), ("numbers", np.int32)))
-    parities = joined(table["parities"], np.uint32)[order]
+    lines, parities, docs, numbers = (joined(table[name], kind)[order] for name, kind in (
+        ("lines", np.int64), ("parities", np.int64), ("docs", np.int64), ("numbers", np.int32)))
     # Of a line that several blocks sent, the first place counts.
     order = np.lexsort((numbers, docs, lines, keys))
     keys, lines = keys[order], lines[order]
@@ -175,7 +182,7 @@ def _meet(table: pa.Table, distance: int) -> pa.Table:
     order, keys = order[new], keys[new]
     part = table["part"][0].as_py()
     entries = {"key": (keys >> 1).astype(np.int64) | part << 32, "probe": (keys & 1).astype(bool), "line": lines[new],
-               "parity": parities[order].astype(np.int64), "doc": docs[order], "number": numbers[order],
+               "parity": parities[order], "doc": docs[order], "number": numbers[order],
                "open": np.ones(len(keys), bool)}
     pairs, left = _offer(entries, distance, 0, OFFERED)
     return _offered(pairs, entries, left)
