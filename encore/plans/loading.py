@@ -3,7 +3,8 @@
 Tables under one warehouse folder:
 
 - ``clean_orders``   cleaned orders, Parquet partitioned by ``order_year`` and
-                     ``order_month``; a merge rewrites only touched partitions.
+                     ``order_month``; a merge rewrites only touched partitions,
+                     and a batch of new orders only is appended to them.
 - ``load_log``       one record per run (``batch_id`` partitions), written last.
 - ``load_state``     per pipeline: mark and running count of rows read,
                      rebuilt from the log after every run.
@@ -12,8 +13,9 @@ Tables under one warehouse folder:
 - ``_staging``       per-batch staging, removed after the run commits.
 
 A run is keyed by its batch id. Every write is an overwrite of a folder that
-belongs to that batch, or a dynamic overwrite of partitions computed from the
-batch's staged merge. The log record is the commit point. A run whose record
+belongs to that batch, a dynamic overwrite of partitions computed from the
+batch's staged merge, or an append of new orders. A rerun after a stopped append
+merges instead, leaving out what was appended. The log record is the commit point. A run whose record
 exists returns it unchanged; a rerun after a stop at any step reuses the
 staging it finds committed and finishes the remaining steps, so the tables
 and state equal those of an uninterrupted run.
@@ -286,6 +288,7 @@ def run_order_load(spark: SparkSession, store: OrderStore, source: DataFrame, ba
         new_mark = max(new_mark, mark)
     merged_path = f"{staging}/merged"
     counts = None
+    only_new = False
     if not storage.committed(spark, merged_path):
         winners_path = f"{staging}/winners"
         if not storage.committed(spark, winners_path):
@@ -300,9 +303,25 @@ def run_order_load(spark: SparkSession, store: OrderStore, source: DataFrame, ba
             winners.write.mode("overwrite").parquet(winners_path)
         winners = spark.read.schema(store.schema).parquet(winners_path)
         step("merge")
-        merged, months, counts = _merge_touched(spark, store, winners, f"{staging}/found")
-        spread_over_files(merged, months).write.mode("overwrite").parquet(merged_path)
-    merged = spark.read.parquet(merged_path)
+        found_path = f"{staging}/found"
+        stored = storage.has_data(spark, store.clean_orders)
+        # The found orders are staged before any order is written; if they are there, a stopped run may have written some.
+        resumed = stored and storage.committed(spark, found_path)
+        if not storage.committed(spark, found_path):
+            found = _stored_among(spark, store, winners) if stored else winners.select("order_id", *PARTITIONS).limit(0)
+            found.write.mode("overwrite").parquet(found_path)
+        found = spark.read.schema(T.StructType([store.schema[c] for c in ("order_id", *PARTITIONS)])).parquet(found_path)
+        only_new = not resumed and found.isEmpty()
+        if not only_new:
+            merged, months, counts = _merge_touched(spark, store, winners, found, resumed)
+            spread_over_files(merged, months).write.mode("overwrite").parquet(merged_path)
+    if only_new:
+        nothing = [F.lit(None).cast(CHANGE_SCHEMA[name].dataType).alias(name) for name in PREVIOUS_COLUMNS]
+        merged = winners.select(*store.columns, *nothing, F.lit("insert").alias("change_type"))
+        months = winners.groupBy(*PARTITIONS).count().collect()
+        counts = (sum(r["count"] for r in months), 0)
+    else:
+        merged = spark.read.parquet(merged_path)
     if counts is None:
         row = merged.agg(
             F.count(F.when(F.col("change_type") == "insert", F.lit(1))).alias("ins"),
@@ -311,7 +330,11 @@ def run_order_load(spark: SparkSession, store: OrderStore, source: DataFrame, ba
         counts = (int(row["ins"]), int(row["upd"]))
 
     step("overwrite")
-    write_months(merged.select(*store.columns), store)
+    if only_new:
+        (spread_over_files(merged.select(*store.columns), len(months))
+         .write.mode("append").partitionBy(*PARTITIONS).parquet(store.clean_orders))
+    else:
+        write_months(merged.select(*store.columns), store)
 
     step("changes")
     write_changes(merged, store, pipeline, batch_id, run_at)
@@ -360,21 +383,19 @@ def spread_over_files(merged: DataFrame, touched: int) -> DataFrame:
     return merged.repartition(*[F.col(c) for c in PARTITIONS], salt)
 
 
-def _merge_touched(spark: SparkSession, store: OrderStore, winners: DataFrame, found_path: str):
+def _stored_among(spark: SparkSession, store: OrderStore, winners: DataFrame) -> DataFrame:
+    """The winners that the store already holds, with the month that holds them."""
+    return read_clean_orders(spark, store).select("order_id", *PARTITIONS).join(winners.select("order_id"), "order_id")
+
+
+def _merge_touched(spark: SparkSession, store: OrderStore, winners: DataFrame, found: DataFrame | None = None,
+                   resumed: bool = False):
     """Merged rows of every partition the batch touches, how many those are, and (inserts, updates).
 
-    The stored order ids are searched once. Which winners they hold, and in which month, is staged at ``found_path``.
+    ``found`` holds the winners that were stored before the batch; by default they are searched. With ``resumed``, other
+    winners in the store were written by a stopped run of the same batch and count as new.
     """
-    if not storage.has_data(spark, store.clean_orders):
-        nothing = [F.lit(None).cast(CHANGE_SCHEMA[name].dataType).alias(name) for name in PREVIOUS_COLUMNS]
-        merged = winners.select(*store.columns, *nothing, F.lit("insert").alias("change_type"))
-        return merged, winners.select(*PARTITIONS).distinct().count(), None
-    target = read_clean_orders(spark, store)
-    if not storage.committed(spark, found_path):
-        (target.select("order_id", *PARTITIONS).join(winners.select("order_id"), "order_id")
-         .write.mode("overwrite").parquet(found_path))
-    schema = T.StructType([store.schema[c] for c in ("order_id", *PARTITIONS)])
-    found = spark.read.schema(schema).parquet(found_path)
+    found = _stored_among(spark, store, winners) if found is None else found
     new = winners.join(found.select("order_id"), "order_id", "left_anti")
     touched = (found.select(*PARTITIONS, F.lit(0).alias("_new"))
                .unionByName(new.select(*PARTITIONS, F.lit(1).alias("_new")))
@@ -383,8 +404,10 @@ def _merge_touched(spark: SparkSession, store: OrderStore, winners: DataFrame, f
                .collect())
     parts = [(r["order_year"], r["order_month"]) for r in touched]
     counts = (sum(int(r["ins"]) for r in touched), sum(int(r["upd"]) for r in touched))
-    merged = merge_orders(target.where(partition_filter(parts)), winners, versioned=store.versioned)
-    return merged, len(parts), counts
+    target = read_clean_orders(spark, store).where(partition_filter(parts))
+    if resumed:
+        target = target.join(new.select("order_id"), "order_id", "left_anti")
+    return merge_orders(target, winners, versioned=store.versioned), len(parts), counts
 
 
 def commit_log(spark: SparkSession, store: OrderStore, pipeline: str, run_at: dt.datetime,

@@ -150,6 +150,29 @@ def test_untouched_partitions_survive(spark, workdir):
     assert not os.path.exists(store.staging("order_pipeline", 1))
 
 
+def test_new_orders_leave_stored_files_alone(spark, workdir):
+    """A batch of new orders is appended to its month; stopped after that and rerun, it adds nothing twice."""
+    store = ld.OrderStore(workdir)
+    ld.run_order_load(spark, store, b.orders(spark, EXPORT), 0, RUN_AT, rule="export")
+    march = f"{store.clean_orders}/order_year=2018/order_month=3/*.parquet"
+    before = set(glob.glob(march))
+    # Made-up orders that the store does not hold yet.
+    feed = b.updates(spark, [(i, f"n{i}", "c9", "created", "2018-03-20", "2018-03-20", "2018-03-20") for i in range(9)])
+
+    def stop(name):
+        if name == "changes":
+            raise RuntimeError(name)
+
+    with pytest.raises(RuntimeError):
+        ld.run_order_load(spark, store, feed, 1, RUN_AT, on_step=stop)
+    assert before and before < set(glob.glob(march))
+    assert ld.read_clean_orders(spark, store).count() == 12
+    again = ld.run_order_load(spark, store, feed, 1, RUN_AT)
+    assert (again.rows_inserted, again.rows_updated) == (9, 0)
+    assert ld.read_clean_orders(spark, store).count() == len(table(spark, store)) == 12
+    assert ld.read_changes(spark, store).where("batch_id = 1 AND change_type = 'insert'").count() == 9
+
+
 def simulate_daily(export, feed):
     """Brute force: apply the daily runs one by one in plain Python."""
     def day(x):
