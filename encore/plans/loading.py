@@ -459,14 +459,18 @@ def daily_order_loads(spark: SparkSession, store: OrderStore, feed: DataFrame,
 
     Runs go strictly in day order; each keeps the purchase-time mark, so a
     change to an order purchased at or before the mark is never loaded.
-    Batch k runs at the midnight after its landing day.
+    Batch k runs at the midnight after its landing day. The feed is first split
+    by landing day, so that each run reads its own day only.
     """
+    days_path = f"{store.root}/_staging/{pipeline}/landing_days"
+    (feed.withColumn("landing_day", utc_date("landed_at")).where(F.col("landing_day").isNotNull())
+     .repartitionByRange("landed_at").write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("landing_day").parquet(days_path))
     results = []
     for k, day in enumerate(landing_days(feed), start=1):
-        start = dt.datetime.combine(day, dt.time(0, 0), tzinfo=dt.timezone.utc)
-        run_at = start + dt.timedelta(days=1)
-        source = feed.where((F.col("landed_at") >= micros_lit(to_micros(start)))
-                            & (F.col("landed_at") < micros_lit(to_micros(run_at))))
+        run_at = dt.datetime.combine(day, dt.time(0, 0), tzinfo=dt.timezone.utc) + dt.timedelta(days=1)
+        source = spark.read.schema(feed.schema).parquet(f"{days_path}/landing_day={day}")
         results.append(run_order_load(spark, store, source, k, run_at, rule="feed",
                                       use_mark=True, pipeline=pipeline, on_step=on_step))
+    storage.remove(spark, days_path)
     return results
