@@ -65,14 +65,17 @@ def holdout_split(features: DataFrame, seed: int = SEED) -> DataFrame:
 
 def model_pipeline(num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH,
                    seed: int = SEED) -> Pipeline:
-    """Fill, assemble in the fixed order, then the random forest."""
+    """Fill, assemble in the fixed order, then the random forest.
+
+    Each row's place in every tree is kept between levels, so a level does not walk the trees from their roots again.
+    """
     fill = SQLTransformer(statement="SELECT *, " + ", ".join(
         f"coalesce(cast({c} AS double), 0D) AS _in_{c}" for c in MODEL_INPUTS) + " FROM __THIS__")
     assemble = VectorAssembler(inputCols=[f"_in_{c}" for c in MODEL_INPUTS], outputCol="_features")
     forest = RandomForestClassifier(
         featuresCol="_features", labelCol="_label", numTrees=num_trees, maxDepth=max_depth,
         seed=seed, featureSubsetStrategy=FEATURE_SUBSET, probabilityCol="_probability",
-        rawPredictionCol="_raw", predictionCol="_prediction")
+        rawPredictionCol="_raw", predictionCol="_prediction", cacheNodeIds=True, checkpointInterval=-1)
     return Pipeline(stages=[fill, assemble, forest])
 
 

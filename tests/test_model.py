@@ -35,6 +35,22 @@ def test_planted_signal_is_learned(spark, features):
     assert [r["rank"] for r in top] == [1, 2, 3]
 
 
+def test_kept_tree_places_give_the_same_forest(spark):
+    # Made-up inputs; the label follows two of them.
+    rows = spark.range(2000).select(
+        F.concat(F.lit("p"), "id").alias("customer_unique_id"),
+        *[F.pmod(F.xxhash64("id", F.lit(i)), F.lit(50)).alias(c) for i, c in enumerate(md.MODEL_INPUTS)])
+    rows = rows.withColumn(md.LABEL, (F.col(md.MODEL_INPUTS[0]) + F.col(md.MODEL_INPUTS[2]) > 60).cast("int"))
+    pipeline = md.model_pipeline(num_trees=10, max_depth=6)
+    assert pipeline.getStages()[-1].getCacheNodeIds()
+    fitted = md.fitting_rows(rows)
+    kept = pipeline.fit(fitted).stages[-1]
+    pipeline.getStages()[-1].setCacheNodeIds(False)
+    walked = pipeline.fit(fitted).stages[-1]
+    assert [t.toDebugString.split("\n", 1)[1] for t in kept.trees] == \
+        [t.toDebugString.split("\n", 1)[1] for t in walked.trees]
+
+
 def test_quality_law_and_importance(spark, features, trained):
     acc = md.holdout_accuracy(md.holdout_predictions(trained, features)).first()
     assert acc["accuracy"] >= acc["majority_share"] - 0.02
