@@ -44,7 +44,8 @@ def signed_orders(changes: DataFrame) -> DataFrame:
 def read_epochs_before(spark: SparkSession, path: str, epoch: float, schema: str) -> DataFrame:
     """Rows that the micro-batches before ``epoch`` wrote to a consumer's table."""
     parts = [f"{path}/epoch={n}" for n in storage.epochs(spark, path, epoch)]
-    return spark.read.schema(schema).parquet(*parts) if parts else spark.createDataFrame([], schema)
+    # The limit tells the optimizer that there are no rows, so that joins with them are left out of the plan.
+    return spark.read.schema(schema).parquet(*parts) if parts else spark.createDataFrame([], schema).limit(0)
 
 
 def start_consumer(spark: SparkSession, store: OrderStore, root: str, apply: Callable[[DataFrame, int], None],

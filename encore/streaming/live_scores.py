@@ -66,14 +66,17 @@ def keep_scores_current(root: str, customers: DataFrame, items: DataFrame, payme
         orders = (rows.groupBy("customer_id", "order_id", TS, DELIVERED_AT).agg(F.sum("sign").alias("sign"))
                   .where("sign > 0").withColumn("order_status", F.lit(DELIVERED)))
         first_path = f"{root}/first_orders/epoch={epoch}"
-        person_first_orders(customers, orders).write.mode("overwrite").parquet(first_path)
-        first = spark.read.parquet(first_path)
+        # A person without a delivered order any more keeps a row without an order, which replaces the old score.
+        (persons.join(person_first_orders(customers, orders), PERSON, "left")
+         .write.mode("overwrite").parquet(first_path))
+        looked_at = spark.read.parquet(first_path)
+        first = looked_at.where(F.col("order_id").isNotNull())
         own = first.select("order_id")
         features = features_of(first, items.join(own, "order_id", "left_semi"),
                                payments.join(own, "order_id", "left_semi"))
-        scored = score_with_forest(spark, features, forest).join(first.select(PERSON, "order_id", TS), PERSON)
-        (persons.join(scored, PERSON, "left").withColumn("epoch", F.lit(epoch).cast("long"))
-         .write.mode("overwrite").parquet(f"{root}/scores/epoch={epoch}"))
+        scored = score_with_forest(spark, features, forest)
+        (looked_at.select(PERSON, "order_id", TS).join(scored, PERSON, "left")
+         .withColumn("epoch", F.lit(epoch).cast("long")).write.mode("overwrite").parquet(f"{root}/scores/epoch={epoch}"))
 
     return apply
 

@@ -14,13 +14,20 @@ from encore.plans import reports as rp
 from encore.plans import scoring as sc
 from encore.plans.deletions import run_deletions
 from encore.streaming import jobs as sj
-from encore.streaming.change_consumers import start_consumer
+from encore.streaming.change_consumers import read_epochs_before, start_consumer
 from encore.streaming.live_sales import keep_sales_current, read_live_sales
-from encore.streaming.live_scores import keep_scores_current, read_live_scores
+from encore.streaming.live_scores import (
+    LOG_SCHEMA,
+    SCORES_SCHEMA,
+    _persons_to_score,
+    keep_scores_current,
+    read_live_scores,
+)
 from tests import builders as b
 from tests.compare import diff, duck
 from tests.conftest import data_root
 from tests.test_loading import RUN_AT
+from tests.test_plans import formatted
 
 ACCOUNTS = [f"c{i}" for i in range(12)]
 FOREST = [(0, 0, "first_order_total_spend", 50.0, 1, 2, None), (0, 1, None, None, None, None, 0.2),
@@ -130,6 +137,26 @@ def test_order_after_the_first_reads_no_history(spark, workdir, tables):
     assert [r["customer_unique_id"] for r in looked_at] == ["p2"]
 
 
+def test_first_micro_batch_joins_no_history(spark, workdir, tables):
+    """Nothing is joined with scores that do not exist yet; orders without keys or person get no score."""
+    people, items, payments, forest = tables
+    none = read_epochs_before(spark, f"{workdir}/nothing", 0, SCORES_SCHEMA)
+    added = spark.createDataFrame([("p1", "c1", "o1", b.ts(day(2)), None, 1)], LOG_SCHEMA)
+    assert "Join" not in formatted(_persons_to_score(added, none))
+    people = people.unionByName(b.customers(spark, [("c90", None, "x", "SP"), ("c91", "p91", None, None)]))
+    store, root = ld.OrderStore(f"{workdir}/store"), f"{workdir}/scores"
+    step = keep_scores_current(root, people, items, payments, forest)
+    export = [("o1", "c90", "delivered", day(2), day(5)), ("o2", "c91", "delivered", day(2), None),
+              ("o3", None, "delivered", day(2), None), ("o4", "c2", "delivered", day(2), day(3))]
+    ld.run_order_load(spark, store, b.orders(spark, export + export), 0, RUN_AT, rule="export")
+    run(spark, store, root, step)
+    assert [r[:3] for r in rows_of(read_live_scores(spark, root))] == [("p2", "c2", "SP"), ("p91", "c91", None)]
+    canceled = [(1, "o2", "c91", "canceled", day(2), day(20), day(20))]
+    ld.run_order_load(spark, store, b.updates(spark, canceled), 1, RUN_AT, use_mark=False)
+    run(spark, store, root, step)
+    assert [r[0] for r in rows_of(read_live_scores(spark, root))] == ["p2"]
+
+
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 def test_live_sales_match_reference_sql(spark, sf):
     path = os.path.join(data_root(), sf)
