load_gap_audit: search the stored orders once for the whole daily replay

Symptom: every run of the daily replay read the id of every stored order again to find those that its batch names.
Evidence: with 62 landing days over about 30,000 orders the query read 2262941 rows, about 1.9 million of them in these searches.
Fix: the replay searches the store once for the orders that the unread part of the feed names, and each run adds the orders it inserted; after a stopped run, every run searches as before.
Effect: at 1 GB of input CPU 801 -> 1072 s, shuffle 1.61 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 9.09 -> 2.84 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 111 -> 111 MB; at 6 GB of input CPU 2161 -> 2042 s, shuffle 9.63 -> 10.38 GB, spill 0.00 -> 0.00 GB, read 51.57 -> 16.68 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 168 -> 247 MB; with hot keys, at 1 GB of input CPU 1537 -> 1318 s, shuffle 3.30 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 11.31 -> 5.18 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 111 -> 111 MB.

@@ -77,6 +77,10 @@ VERSIONED_SCHEMA = T.StructType(list(CLEAN_ORDER_SCHEMA.fields) + [
 ])
 
 
+# Where an order is stored: its id and the month whose partition holds it.
+PLACE_SCHEMA = T.StructType([CLEAN_ORDER_SCHEMA[c] for c in ("order_id", *PARTITIONS)])
+
+
 @dataclass(frozen=True)
 class OrderStore:
     """Locations of the load's tables under one warehouse folder."""
@@ -239,7 +243,7 @@ def partition_filter(parts: list[tuple]) -> F.Column:
 def run_order_load(spark: SparkSession, store: OrderStore, source: DataFrame, batch_id: int,
                    run_at: dt.datetime, *, rule: str = "feed", use_mark: bool = True,
                    pipeline: str = PIPELINE, lookback: dt.timedelta | None = None,
-                   on_step: Callable[[str], None] | None = None) -> LoadResult:
+                   on_step: Callable[[str], None] | None = None, known: DataFrame | None = None) -> LoadResult:
     """One run of the order load: select, stage, clean, merge, log.
 
     ``source`` holds order rows (``rule="export"``) or change-feed rows
@@ -250,7 +254,9 @@ def run_order_load(spark: SparkSession, store: OrderStore, source: DataFrame, ba
     the marked read to rows purchased up to that long before the mark, so
     late rows and status changes of recent orders still arrive; merging them
     again changes nothing. ``on_step`` is called with each step name before
-    the step runs (progress reporting).
+    the step runs (progress reporting). ``known`` holds the id and month of
+    every stored order that the batch can name; by default the whole store is
+    searched for them.
     """
     step = on_step or (lambda name: None)
     history = pipeline_log(spark, store, pipeline, batch_id)
@@ -308,9 +314,10 @@ def run_order_load(spark: SparkSession, store: OrderStore, source: DataFrame, ba
         # The found orders are staged before any order is written; if they are there, a stopped run may have written some.
         resumed = stored and storage.committed(spark, found_path)
         if not storage.committed(spark, found_path):
-            found = _stored_among(spark, store, winners) if stored else winners.select("order_id", *PARTITIONS).limit(0)
+            found = (_stored_among(spark, store, winners, known) if stored
+                     else winners.select("order_id", *PARTITIONS).limit(0))
             found.write.mode("overwrite").parquet(found_path)
-        found = spark.read.schema(T.StructType([store.schema[c] for c in ("order_id", *PARTITIONS)])).parquet(found_path)
+        found = spark.read.schema(PLACE_SCHEMA).parquet(found_path)
         only_new = not resumed and found.isEmpty()
         if not only_new:
             merged, months, counts = _merge_touched(spark, store, winners, found, resumed)
@@ -354,8 +361,12 @@ def finish_committed(spark: SparkSession, store: OrderStore, pipeline: str, hist
 def write_changes(merged: DataFrame, store: OrderStore, pipeline: str, batch_id: int, run_at: dt.datetime) -> None:
     """Record a batch's change rows, in place of those that a stopped attempt left."""
     changes = change_rows(merged, batch_id, micros_lit(to_micros(run_at))).drop("batch_id")
-    changes.write.mode("overwrite").parquet(
-        f"{store.order_changes}/pipeline_name={pipeline}/batch_id={batch_id}")
+    changes.write.mode("overwrite").parquet(changes_path(store, pipeline, batch_id))
+
+
+def changes_path(store: OrderStore, pipeline: str, batch_id: int) -> str:
+    """The folder of one batch's change rows."""
+    return f"{store.order_changes}/pipeline_name={pipeline}/batch_id={batch_id}"
 
 
 def write_months(rows: DataFrame, store: OrderStore) -> None:
@@ -383,9 +394,11 @@ def spread_over_files(merged: DataFrame, touched: int) -> DataFrame:
     return merged.repartition(*[F.col(c) for c in PARTITIONS], salt)
 
 
-def _stored_among(spark: SparkSession, store: OrderStore, winners: DataFrame) -> DataFrame:
-    """The winners that the store already holds, with the month that holds them."""
-    return read_clean_orders(spark, store).select("order_id", *PARTITIONS).join(winners.select("order_id"), "order_id")
+def _stored_among(spark: SparkSession, store: OrderStore, winners: DataFrame,
+                  known: DataFrame | None = None) -> DataFrame:
+    """The winners that the store already holds, with the month that holds them; ``known`` narrows the search."""
+    places = read_clean_orders(spark, store).select("order_id", *PARTITIONS) if known is None else known
+    return places.join(winners.select("order_id"), "order_id")
 
 
 def _merge_touched(spark: SparkSession, store: OrderStore, winners: DataFrame, found: DataFrame | None = None,
@@ -460,9 +473,22 @@ def daily_order_loads(spark: SparkSession, store: OrderStore, feed: DataFrame,
     Runs go strictly in day order; each keeps the purchase-time mark, so a
     change to an order purchased at or before the mark is never loaded.
     Batch k runs at the midnight after its landing day. The feed is first split
-    by landing day, so that each run reads its own day only.
+    by landing day, so that each run reads its own day only. The store is
+    searched once for the orders that the runs can name, not by every run; the
+    orders that a run inserts are added to those found.
     """
-    days_path = f"{store.root}/_staging/{pipeline}/landing_days"
+    staging = f"{store.root}/_staging/{pipeline}"
+    logged = storage.children(spark, f"{store.load_log}/pipeline_name={pipeline}")
+    # A stopped run may have left the store half written; then each run searches it once the one before has finished.
+    stopped = any(name.startswith("batch_") for name in storage.children(spark, staging))
+    search_once = not stopped and storage.has_data(spark, store.clean_orders)
+    known_path = f"{staging}/known_orders"
+    if search_once:
+        _, mark = current_mark(spark, store, pipeline)
+        # The mark never falls, so no run reads an order purchased up to it.
+        unread = feed if mark is None else feed.where(F.col(TS) > micros_lit(mark))
+        _stored_among(spark, store, unread.select("order_id").distinct()).write.mode("overwrite").parquet(known_path)
+    days_path = f"{staging}/landing_days"
     (feed.withColumn("landing_day", utc_date("landed_at")).where(F.col("landing_day").isNotNull())
      .repartitionByRange("landed_at").write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("landing_day").parquet(days_path))
@@ -470,7 +496,14 @@ def daily_order_loads(spark: SparkSession, store: OrderStore, feed: DataFrame,
     for k, day in enumerate(landing_days(feed), start=1):
         run_at = dt.datetime.combine(day, dt.time(0, 0), tzinfo=dt.timezone.utc) + dt.timedelta(days=1)
         source = spark.read.schema(feed.schema).parquet(f"{days_path}/landing_day={day}")
-        results.append(run_order_load(spark, store, source, k, run_at, rule="feed",
-                                      use_mark=True, pipeline=pipeline, on_step=on_step))
+        known = spark.read.schema(PLACE_SCHEMA).parquet(known_path) if search_once else None
+        result = run_order_load(spark, store, source, k, run_at, rule="feed", use_mark=True, pipeline=pipeline,
+                                on_step=on_step, known=known)
+        results.append(result)
+        if search_once and result.rows_inserted and f"batch_id={k}" not in logged:
+            changes = spark.read.schema(CHANGE_SCHEMA).parquet(changes_path(store, pipeline, k))
+            (changes.where(F.col("change_type") == "insert").select("order_id", *PARTITIONS)
+             .write.mode("append").parquet(known_path))
     storage.remove(spark, days_path)
+    storage.remove(spark, known_path)
     return results

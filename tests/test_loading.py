@@ -237,6 +237,45 @@ def test_daily_replay_matches_brute_force(spark, workdir):
     assert [r["run_at"].day for r in history[1:]] == [4, 5, 7]
 
 
+def test_daily_replay_searches_the_store_once(spark, workdir, monkeypatch):
+    """Later runs find stored and newly inserted orders without a search; a stop within a run changes nothing."""
+    # Made-up changes: a stored order bought again later, a new order changed a day after, rows without keys.
+    feed = b.updates(spark, [(1, "o2", "c2", "delivered", "2018-03-10", "2018-03-10", "2018-03-10"),
+                             (2, "n1", "c4", "created", "2018-03-11", "2018-03-11", "2018-03-11"),
+                             (3, "n1", "c4", "approved", "2018-03-12", "2018-03-12", "2018-03-12"),
+                             (3, "n1", "c4", "approved", "2018-03-12", "2018-03-12", "2018-03-12"),
+                             (4, None, "c5", "created", "2018-03-12", "2018-03-12", "2018-03-12"),
+                             (5, "o3", "c3", "canceled", "2018-03-13", "2018-03-13", "2018-03-13"),
+                             (6, "n2", None, "created", "2018-03-13", "2018-03-13", "2018-03-13")])
+    searches = []
+    search = ld._stored_among
+
+    def counted(spark, store, winners, known=None):
+        searches.append(known is None)
+        return search(spark, store, winners, known)
+
+    def stop(name):
+        steps.append(name)
+        if steps.count("changes") == 2:
+            raise RuntimeError(name)
+
+    monkeypatch.setattr(ld, "_stored_among", counted)
+    stores = [ld.OrderStore(f"{workdir}/{name}") for name in ("whole", "stopped")]
+    for store in stores:
+        ld.run_order_load(spark, store, b.orders(spark, EXPORT), 0, RUN_AT, rule="export")
+    ld.daily_order_loads(spark, stores[0], feed)
+    assert searches == [True, False, False, False, False]
+    steps = []
+    with pytest.raises(RuntimeError):
+        ld.daily_order_loads(spark, stores[1], feed, on_step=stop)
+    ld.daily_order_loads(spark, stores[1], feed)
+    logs = [[tuple(r) for r in ld.read_log(spark, store).orderBy("batch_id").collect()] for store in stores]
+    assert [(r[-2], r[-1]) for r in logs[0]] == [(3, 0), (0, 1), (1, 0), (0, 1), (0, 1)]
+    assert logs[0] == logs[1] and table(spark, stores[0]) == table(spark, stores[1])
+    assert {k: r["order_status"] for k, r in table(spark, stores[0]).items()} == {
+        "o1": "delivered", "o2": "delivered", "o3": "canceled", "n1": "approved"}
+
+
 def test_lookback_rereads_recent_changes(spark, workdir):
     store = ld.OrderStore(workdir)
     ld.run_order_load(spark, store, b.orders(spark, EXPORT), 0, RUN_AT, rule="export")
