@@ -328,10 +328,11 @@ def first_order_features_as_coded(customers: DataFrame, orders: DataFrame, items
     )
     # Distinct line numbers over all orders merged into a group. The group is
     # fixed by account, purchase and delivery time; delivery may be NULL, so
-    # the count joins back null-safely.
+    # the count joins back null-safely. Repeated lines need no removal before a
+    # distinct count.
     gkey = ["customer_id", TS, DELIVERED_AT]
     group_orders = qualifying.select(*gkey, "order_id").distinct()
-    line_ids = item_rows.select("order_id", "order_item_id").distinct()
+    line_ids = item_rows.select("order_id", "order_item_id")
     counts = group_orders.join(line_ids, "order_id").groupBy(*gkey).agg(
         F.count_distinct("order_item_id").alias("_items"))
     counts = counts.select(*[F.col(c).alias(f"_k_{i}") for i, c in enumerate(gkey)], "_items")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from encore.operators.merge import clean_feed
 from encore.plans import features as fe
@@ -49,3 +50,16 @@ def test_first_order_uses_aggregates_not_windows(spark):
     o = b.orders(spark, [("o1", "c1", "delivered", "2018-01-01", "2018-01-03")])
     plan = formatted(fe.person_first_orders(c, o))
     assert "Window" not in plan
+
+
+def test_older_reading_deals_order_lines_by_order_alone(spark):
+    """Repeated lines are not removed before their distinct count; two made-up orders of one moment merge."""
+    c = b.customers(spark, [("c1", "u1", "x", "S")])
+    o = b.orders(spark, [("o1", "c1", "delivered", "2018-01-01", None), ("o2", "c1", "delivered", "2018-01-01", None)])
+    lines = b.items(spark, [("o1", 1, 10, None), ("o1", 1, 10, None), ("o1", 2, None, 1), ("o2", 1, 4, 2),
+                            ("o2", None, 6, None), (None, 7, 99, 99)])
+    result = fe.first_order_features_as_coded(c, o, lines, b.payments(spark, []))
+    assert not re.search(r"hashpartitioning\(order_id#\d+, order_item_id#\d+", formatted(result))
+    row = result.first()
+    assert (row["first_order_items_count"], row["first_order_total_spend"], row["first_order_avg_item_price"],
+            row["first_order_total_freight"]) == (2, 30.0, 7.5, 3.0)
